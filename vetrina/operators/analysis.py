@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vetrina.functions.text import content_tokens, word_tokens
 from vetrina.functions.vectors import norm_sq
@@ -27,7 +28,7 @@ TERM_CAP = 50
 VECTOR_TYPE = "array<struct<term:string,tf:bigint>>"
 
 
-@pandas_udf("struct<it_stem:string,stem:string>")
+@pandas_udf(StructType([StructField("it_stem", StringType()), StructField("stem", StringType())]))
 def stem_pairs(tokens: pd.Series) -> pd.DataFrame:
     """Italian stem and Italian-then-English stem of each token of a batch."""
     from vetrina.functions.stemmers import stem_token
