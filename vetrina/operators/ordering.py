@@ -34,6 +34,25 @@ def number_rows(df: DataFrame, order: list[Column], out_col: str, start: int = 0
         "_row_tag", "_part", "_offset")
 
 
+def max_before(df: DataFrame, order: list[Column], value: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = the largest ``value`` among the rows before this one in ``order``.
+
+    A distributed prefix scan: a range-partitioned sort, the maximum of every earlier
+    partition (one row per partition) and a running maximum inside each partition.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_tag"), _LOCAL_BITS))
+    per_part = tagged.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(F.col("_part").alias("_p"), F.max("_pmax").over(earlier).alias("_before_part"))
+    inside = Window.partitionBy("_part").orderBy("_row_tag").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = tagged.withColumn("_before_row", F.max(value).over(inside))
+    joined = scanned.join(F.broadcast(offsets), F.col("_part") == F.col("_p"))
+    best = F.greatest(F.col("_before_part"), F.col("_before_row"))
+    return joined.withColumn(out_col, best).drop("_row_tag", "_part", "_p", "_before_part", "_before_row")
+
+
 def top_rows(df: DataFrame, order: list[Column], k: int, out_col: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 (a per-partition top-k, then a merge)."""
     top = df.orderBy(*order).limit(k)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from vetrina.operators import panel as pn
 from vetrina.operators.ordering import number_rows
-from vetrina.session import work_dir
-from vetrina.sources.panel_csv import read_panel_csv, write_panel_csv
+from vetrina.sources.panel_csv import read_panel_csv
 from vetrina.sources.tables import read_table
 
 _CURRENT_SQL = """
@@ -181,12 +180,13 @@ def panel_weekly_change(spark: SparkSession, folder: str) -> DataFrame:
     return pn.weekly_change(pn.daily_totals(_records(spark, folder)))
 
 
-def panel_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the panel as CSV with a header and read it back with inferred types."""
-    target = work_dir(spark, "panel_csv")
-    write_panel_csv(_panel(spark, folder).select(*pn.PANEL_COLUMNS), target)
-    back = read_panel_csv(spark, target)
-    types = {"Id": "bigint", "County": "string", "Province_State": "string", "Country_Region": "string",
-             "Population": "bigint", "Weight": "double", "Date": "string", "Target": "string",
-             "TargetValue": "double", "Loaded_At": "timestamp"}
-    return back.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+PANEL_CSV_TYPES = {"Id": "bigint", "County": "string", "Province_State": "string", "Country_Region": "string",
+                   "Population": "bigint", "Weight": "double", "Date": "string", "Target": "string",
+                   "TargetValue": "double", "Loaded_At": "timestamp"}
+
+
+def panel_csv_scan(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Read a panel CSV folder with inferred types, as the forecast script did, then settle the
+    columns on the panel's types (whole numbers as bigint, the date text as text)."""
+    back = read_panel_csv(spark, csv_folder)
+    return back.select(*[F.col(c).cast(t).alias(c) for c, t in PANEL_CSV_TYPES.items()])

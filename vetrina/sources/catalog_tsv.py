@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 CATALOG_TEXT_COLUMNS = ["description", "price", "prime", "link", "stars"]
 
-_TSV_OPTIONS = {
+TSV_OPTIONS = {
     "sep": "\t",
     "header": "true",
     "quote": '"',
@@ -30,7 +30,7 @@ def append_catalog_tsv(df: DataFrame, path: str, columns: list[str] | None = Non
     """Append rows as tab-separated text with a header in every written file."""
     cols = columns or CATALOG_TEXT_COLUMNS
     out = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    out.write.mode("append").options(**_TSV_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.mode("append").options(**TSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_catalog_tsv(spark: SparkSession, path: str, columns: list[str] | None = None,
@@ -39,7 +39,7 @@ def read_catalog_tsv(spark: SparkSession, path: str, columns: list[str] | None =
     cols = columns or CATALOG_TEXT_COLUMNS
     types = types or {}
     schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in cols)
-    raw = spark.read.schema(schema).options(**_TSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = spark.read.schema(schema).options(**TSV_OPTIONS).option("multiLine", "true").csv(path)
     return raw.select(*[
         (F.when(F.col(c) != "", F.col(c)) if types.get(c, "string") == "string" else F.col(c)).alias(c)
         for c in cols
