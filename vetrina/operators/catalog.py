@@ -11,13 +11,15 @@ from vetrina.operators.ordering import number_rows
 CATALOG_FIELDS = ["description", "price", "prime", "link", "stars"]
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode the five scraped text fields of each catalogue line.
 
     ``price`` becomes ``decimal(12,2)``, ``stars`` ``decimal(2,1)`` and ``prime`` a boolean;
-    the 'Null' sentinel and unreadable values become null.  Description and link are kept.
+    the 'Null' sentinel and unreadable values become null.  Description and link are kept, and
+    so are the ``keep`` columns, in front.
     """
     return lines.select(
+        *keep,
         "line_id",
         "description",
         parse_price("price").alias("price"),
@@ -33,9 +35,13 @@ def dense_ids(lines: DataFrame, order_col: str = "line_id", id_col: str = "id")
 
 
 def load_catalog(lines: DataFrame) -> DataFrame:
-    """Typed catalogue rows with dense ids in append (``line_id``) order."""
-    typed = dense_ids(typed_lines(lines))
-    return typed.select("id", "line_id", "description", "price", "prime", "link", "stars")
+    """Typed catalogue rows with dense ids in append (``line_id``) order.
+
+    Lines are numbered first (the sort spreads them over tasks) and decoded afterwards, so the
+    decoding runs in parallel even when the input arrives as one large file.
+    """
+    numbered = dense_ids(lines.select("line_id", *CATALOG_FIELDS))
+    return typed_lines(numbered, keep=("id",))
 
 
 def unparseable_values(lines: DataFrame) -> DataFrame:

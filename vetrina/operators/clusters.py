@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetrina.session import checkpoint_root
+from vetrina.session import materialise as store
 
 MAX_ROUNDS = 200
 
@@ -25,8 +26,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "li
     ``nodes`` has one row per node; ``edges`` has (node, key) rows linking nodes to keys.
     """
     checkpoint_root(nodes.sparkSession)
-    edges = edges.select(node_col, key_col).distinct().checkpoint(eager=True)
-    labels = nodes.select(node_col, F.col(node_col).alias("label")).checkpoint(eager=True)
+    edges = store(edges.select(node_col, key_col).distinct(), "component_edges")
+    labels = store(nodes.select(node_col, F.col(node_col).alias("label")), "component_labels")
     for _ in range(MAX_ROUNDS):
         key_label = edges.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_label, key_col).groupBy(node_col).agg(F.min("klabel").alias("nl"))
@@ -35,7 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "li
         target = step.select(F.col(node_col).alias("_target"), F.col("label").alias("_target_label"))
         jumped = step.join(target, step["label"] == target["_target"], "left").select(
             node_col, F.least("label", F.coalesce("_target_label", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = store(jumped, "component_labels")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), node_col) \
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

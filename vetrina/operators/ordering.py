@@ -1,9 +1,10 @@
 """Numbering rows in a total order without pulling them into one task.
 
 ``number_rows`` sorts with a range-partitioned sort, tags each row with its partition and its
-place inside the partition, cuts the lineage with a reliable checkpoint (so the numbering is
-fixed even if a stage is re-run after an executor loss), counts rows per partition (one row
-per partition, a size bounded by the partition count) and adds each partition's offset.
+place inside the partition, and stores the tagged rows (so the numbering is fixed even if a
+stage is re-run after an executor loss).  It then counts rows per sorted partition (one number
+per partition, a size bounded by the partition count, not by the data) and adds each
+partition's offset as a literal map lookup.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vetrina.session import checkpoint_root
+from vetrina.session import materialise
 
 _LOCAL_BITS = 33
 
@@ -21,17 +22,18 @@ def number_rows(df: DataFrame, order: list[Column], out_col: str, start: int = 0
 
     ``order`` must be a total order (end it with a unique key) for the numbers to be stable.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialise(df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_row_tag"), _LOCAL_BITS)
     local = F.col("_row_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(out_col, F.col("_offset") + local + F.lit(start)).drop(
-        "_row_tag", "_part", "_offset")
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy(part).count().collect())
+    if not counts:
+        return tagged.withColumn(out_col, F.lit(start).cast("bigint")).drop("_row_tag")
+    offsets, running = {}, 0
+    for p, n in counts:
+        offsets[p] = running
+        running += n
+    table = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    return tagged.withColumn(out_col, table[part] + local + F.lit(start)).drop("_row_tag")
 
 
 def max_before(df: DataFrame, order: list[Column], value: str, out_col: str) -> DataFrame:
@@ -40,8 +42,7 @@ def max_before(df: DataFrame, order: list[Column], value: str, out_col: str) ->
     A distributed prefix scan: a range-partitioned sort, the maximum of every earlier
     partition (one row per partition) and a running maximum inside each partition.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialise(df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id()), "scanned")
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_tag"), _LOCAL_BITS))
     per_part = tagged.groupBy("_part").agg(F.max(value).alias("_pmax"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,14 +7,13 @@ same analysis as the distributed job to each text of a batch, with a per-batch s
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from vetrina.operators.analysis import TERM_CAP, VECTOR_TYPE
+from vetrina.functions.single_text import analyse_text
+from vetrina.operators.analysis import VECTOR_TYPE
 from vetrina.session import ship_package
 
 TERM_COSINE_SQL = f"""
@@ -36,30 +35,6 @@ def register_term_cosine(spark: SparkSession) -> None:
     spark.sql(TERM_COSINE_SQL)
 
 
-def analyse_text(text: str | None, stop_words: frozenset, cache: dict, cap: int = TERM_CAP) -> list[dict]:
-    """The capped term vector of one text (the per-row form of the corpus analysis)."""
-    import regex
-
-    from vetrina.functions.stemmers import stem_token
-
-    if text is None:
-        return []
-    stems = []
-    for token in regex.findall(r"[\p{L}\p{N}_]+", text.lower()):
-        if token in stop_words or regex.fullmatch(r"[0-9]+", token):
-            continue
-        stem = cache.get(token)
-        if stem is None:
-            stem = cache[token] = stem_token(token)[1]
-        stems.append(stem)
-    counts = Counter(stems)
-    first = {}
-    for pos, s in enumerate(stems):
-        first.setdefault(s, pos)
-    ranked = sorted(counts, key=lambda s: (-counts[s], first[s]))[:cap]
-    return [{"term": s, "tf": counts[s]} for s in ranked]
-
-
 def register_term_vector(spark: SparkSession, stop_words: list[str]) -> None:
     """Register ``term_vector(text)`` with the given stop words."""
     ship_package(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vetrina.operators.analysis import term_vectors
 from vetrina.operators.catalog import load_catalog
 from vetrina.session import checkpoint_root
+from vetrina.session import materialise as _store
 from vetrina.sources.tables import read_table, stop_word_list
 
 DEFAULT_QUERY = "pc portatile con custodia"
@@ -26,4 +27,4 @@ def product_vectors(catalog_df: DataFrame, stops: list[str], ascii_only: bool =
                     keys: tuple[str, ...] = ("id",), materialise: bool = True) -> DataFrame:
     """Capped term vectors of every catalogue description, keyed by ``keys``."""
     vectors = term_vectors(catalog_df, list(keys), "description", stops, ascii_only=ascii_only)
-    return vectors.checkpoint(eager=True) if materialise else vectors
+    return _store(vectors, "product_vectors") if materialise else vectors

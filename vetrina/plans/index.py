@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetrina.operators.analysis import text_vector
+from vetrina.functions.single_text import query_vector
 from vetrina.operators.index import inverted_index as group_postings
 from vetrina.operators.index import postings, vocabulary_frequency, write_index
-from vetrina.operators.search import collect_query_vector
 from vetrina.plans.common import DEFAULT_QUERY, catalog, product_vectors, stop_words
 from vetrina.session import work_dir
 
@@ -43,7 +42,7 @@ def vocabulary_document_frequency(spark: SparkSession, folder: str) -> DataFrame
 def index_term_lookup(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
     """The inverted-index entries of the terms of ``q``, with the query's count of each."""
     stops = stop_words(spark, folder)
-    qvec, _ = collect_query_vector(text_vector(spark, q, stops))
+    qvec, _ = query_vector(q, stops)
     schema = "term string, qtf bigint, df bigint, docs array<struct<id:bigint,tf:bigint>>"
     if not qvec:
         return spark.createDataFrame([], schema)

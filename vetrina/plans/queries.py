@@ -13,6 +13,7 @@ from vetrina.operators.analysis import term_vectors
 from vetrina.operators.index import postings
 from vetrina.operators.search import query_terms, score_candidates, top_k_per_query
 from vetrina.plans.common import catalog, product_vectors, stop_words
+from vetrina.session import materialise as store
 from vetrina.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def _groups(qv: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _group_scores(spark: SparkSession, folder: str):
     stops = stop_words(spark, folder)
-    qv = _query_vectors(spark, folder, stops).checkpoint(eager=True)
+    qv = store(_query_vectors(spark, folder, stops), "query_vectors")
     groups, members = _groups(qv)
     gterms = query_terms(groups.select("gid", "norm_sq", F.col("sig").alias("terms")), "gid")
     posts = postings(product_vectors(catalog(spark, folder), stops))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetrina.operators.analysis import text_vector
+from vetrina.functions.single_text import query_vector
 from vetrina.operators.index import postings
 from vetrina.operators.ordering import top_rows
 from vetrina.operators.search import (
     RESULT_COLUMNS,
     attach_documents,
-    collect_query_vector,
     rank_all,
     score_order,
     score_single_query,
@@ -28,7 +27,7 @@ def _scored(spark: SparkSession, folder: str, q: str | None, ascii_only: bool):
     stops = stop_words(spark, folder)
     products = catalog(spark, folder)
     vectors = product_vectors(products, stops, ascii_only=ascii_only)
-    qvec, q_norm_sq = collect_query_vector(text_vector(spark, q, stops))
+    qvec, q_norm_sq = query_vector(q, stops)
     if not qvec:
         return None, None
     scored = score_single_query(postings(vectors), qvec, q_norm_sq)

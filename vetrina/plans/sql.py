@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetrina.operators.analysis import VECTOR_TYPE, text_vector
-from vetrina.operators.search import collect_query_vector
+from vetrina.functions.single_text import query_vector
+from vetrina.operators.analysis import VECTOR_TYPE
 from vetrina.operators.sql_functions import register_term_cosine, register_term_vector
 from vetrina.plans.common import DEFAULT_QUERY, catalog, product_vectors, stop_words
 from vetrina.sources.tables import read_table
@@ -32,6 +32,6 @@ def sql_term_cosine(spark: SparkSession, folder: str, q: str | None = DEFAULT_QU
     """``term_cosine`` of every product's vector against the vector of ``q``, from SQL."""
     register_term_cosine(spark)
     stops = stop_words(spark, folder)
-    qvec, _ = collect_query_vector(text_vector(spark, q, stops))
+    qvec, _ = query_vector(q, stops)
     product_vectors(catalog(spark, folder), stops, materialise=False).createOrReplaceTempView("product_vectors")
     return spark.sql(f"SELECT id, term_cosine({vector_literal(qvec)}, terms) AS cos_sim FROM product_vectors")

@@ -83,3 +83,14 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, os.path.relpath(full, os.path.dirname(_PACKAGE_DIR)))
     sc.addPyFile(target)
     sc._vetrina_shipped = True
+
+
+def materialise(df, job: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor re-reads the stored files instead of re-running the
+    plan) and computes the input only once.
+    """
+    target = work_dir(df.sparkSession, job)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)

@@ -28,6 +28,7 @@ from vetrina.operators.index import postings
 from vetrina.operators.ordering import max_before
 from vetrina.operators.panel import PANEL_COLUMNS
 from vetrina.operators.search import query_terms, score_candidates, top_k_per_query
+from vetrina.session import materialise as store
 from vetrina.session import ship_package
 from vetrina.sources.catalog_tsv import TSV_OPTIONS
 
@@ -63,7 +64,7 @@ def upsert_partitions(new_rows: DataFrame, table: str, partition_col: str, key_c
         merged = kept.unionByName(new_rows.select(*stored.columns))
     else:
         merged = new_rows
-    merged = merged.checkpoint(eager=True)
+    merged = store(merged, "merged_partitions")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(partition_col).parquet(table)
 
@@ -164,7 +165,8 @@ def panel_revisions_stream(panel: DataFrame, folder: str, buckets: int = 16, **k
             F.max_by(F.struct(*[c for c in PANEL_COLUMNS if c != "Id"]), F.col("Loaded_At")).alias("_r"),
             F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"))
         merged = merged.select("Id", *[F.col(f"_r.{c}").alias(c) for c in PANEL_COLUMNS if c != "Id"], "loads",
-                               "bucket").checkpoint(eager=True)
+                               "bucket")
+        merged = store(merged, "merged_buckets")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
     return start(panel, handle, folder, **kw)
