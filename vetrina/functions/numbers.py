@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vetrina.functions.text import strip_space
+
 _INT_PART = r"(\d{1,3}(?:\.\d{3})+|\d+)"
 
 
 def _decode(text: Column, max_decimals: int, max_int_digits: int) -> Column:
-    t = F.trim(text)
+    t = strip_space(text)
     comma = rf"^{_INT_PART},(\d{{0,{max_decimals}}})$"
     dot = rf"^{_INT_PART}(?:\.(\d{{0,{max_decimals}}}))?$"
     int_comma = F.regexp_replace(F.regexp_extract(t, comma, 1), r"\.", "")

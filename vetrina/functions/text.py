@@ -44,6 +44,16 @@ def content_tokens(tokens, stop_words: list[str]) -> Column:
     return F.filter(_as_col(tokens), keep)
 
 
+def strip_space(text) -> Column:
+    """Remove leading and trailing white space (tabs and line breaks included, not only blanks)."""
+    return F.regexp_replace(_as_col(text), r"^\s+|\s+$", "")
+
+
+def is_blank(text) -> Column:
+    """True when the text is empty or only white space (Unicode white space included)."""
+    return _as_col(text).rlike(r"(?U)^\s*$")
+
+
 def normalise_query_text(text) -> Column:
     """Lower-case, trim and collapse each run of white space to one blank; empty becomes null."""
     cleaned = F.trim(F.regexp_replace(F.lower(_as_col(text)), r"\s+", " "))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetrina.functions.numbers import parse_flag, parse_price, parse_stars
+from vetrina.functions.text import is_blank, strip_space
 from vetrina.operators.ordering import number_rows
 
 CATALOG_FIELDS = ["description", "price", "prime", "link", "stars"]
@@ -50,10 +51,10 @@ def unparseable_values(lines: DataFrame) -> DataFrame:
     ``fields`` names the failing fields in the order description, price, stars, prime.
     """
     def present(c: str):
-        return F.col(c).isNotNull() & (F.trim(F.col(c)) != "Null")
+        return F.col(c).isNotNull() & (strip_space(c) != "Null")
 
     checks = [
-        ("description", F.col("description").isNull() | (F.trim(F.col("description")) == "")),
+        ("description", F.col("description").isNull() | is_blank("description")),
         ("price", present("price") & parse_price("price").isNull()),
         ("stars", present("stars") & parse_stars("stars").isNull()),
         ("prime", parse_flag("prime").isNull()),
