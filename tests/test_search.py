@@ -68,3 +68,17 @@ def test_top20_is_prefix_of_full_ranking(spark, small):
 def test_empty_query_gives_no_rows(spark, small):
     assert search_catalog(spark, small, "con la 512").count() == 0
     assert search_catalog(spark, small, None).count() == 0
+
+
+def test_stored_index_search_equals_table_search(spark, small, tmp_path):
+    from vetrina.plans.index import store_search_index
+    from vetrina.plans.search import search_index
+
+    store_search_index(spark, small, str(tmp_path / "index"))
+    stops = stop_words(spark, small)
+    for q in ["pc portatile con custodia", "Mouse wireless RAM 16GB"]:
+        a = [tuple(r) for r in search_index(spark, str(tmp_path / "index"), q, stops).orderBy("rank").collect()]
+        b = [tuple(r) for r in search_catalog(spark, small, q).orderBy("rank").collect()]
+        assert a == b
+        top = [tuple(r) for r in search_index(spark, str(tmp_path / "index"), q, stops, k=20).orderBy("rank").collect()]
+        assert top == b[:20]

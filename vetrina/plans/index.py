@@ -12,16 +12,22 @@ from vetrina.plans.common import DEFAULT_QUERY, catalog, product_vectors, stop_w
 from vetrina.session import work_dir
 
 
-def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Analyse the catalogue and store the index: postings sorted by term, the per-term lists
-    and each product's vector with its catalogue row.  Returns the stored postings."""
+def store_search_index(spark: SparkSession, folder: str, target: str) -> dict[str, str]:
+    """Analyse the catalogue of ``folder`` and store the index under ``target``: postings sorted
+    by term, the per-term lists, and each product's catalogue row with its vector."""
     stops = stop_words(spark, folder)
     products = catalog(spark, folder)
     vectors = product_vectors(products, stops)
-    target = work_dir(spark, "search_index")
     paths = write_index(postings(vectors), target)
+    paths["documents"] = f"{target}/documents"
     products.join(vectors.select("id", "terms", "n_terms", "norm_sq"), "id") \
-        .write.mode("overwrite").parquet(f"{target}/documents")
+        .write.mode("overwrite").parquet(paths["documents"])
+    return paths
+
+
+def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the search index; returns the stored postings."""
+    paths = store_search_index(spark, folder, work_dir(spark, "search_index"))
     return spark.read.parquet(paths["postings"]).select("term", "id", "tf", "norm_sq")
 
 

@@ -61,3 +61,35 @@ def search_catalog_top20(spark: SparkSession, folder: str, q: str | None = DEFAU
         return spark.createDataFrame([], RESULT_SCHEMA)
     top = top_rows(scored, score_order(), k, "rank").withColumn("rank", F.col("rank").cast("int"))
     return attach_documents(top, documents).select(*RESULT_COLUMNS)
+
+
+def search_index(spark: SparkSession, index_folder: str, q: str | None, stop_words_list: list[str],
+                 k: int | None = None) -> DataFrame:
+    """Search a stored index (see ``vetrina.plans.index.store_search_index``).
+
+    Only the postings of the query's terms are read (the term filter reaches the Parquet scan of
+    the term-sorted postings); only the matching documents are joined.  ``k`` limits the result
+    to the first ``k`` ranks.
+    """
+    qvec, q_norm_sq = query_vector(q, stop_words_list)
+    if not qvec:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    posts = spark.read.parquet(f"{index_folder}/postings")
+    documents = spark.read.parquet(f"{index_folder}/documents")
+    scored = score_single_query(posts, qvec, q_norm_sq)
+    if k is None:
+        ranked = rank_all(scored)
+    else:
+        ranked = top_rows(scored, score_order(), k, "rank").withColumn("rank", F.col("rank").cast("int"))
+    return attach_documents(ranked, documents).select(*RESULT_COLUMNS)
+
+
+def search_stored_index(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Store the index of the catalogue in ``folder``, then answer ``q`` from the stored index,
+    reading only the postings of the query's terms."""
+    from vetrina.plans.index import store_search_index
+    from vetrina.session import work_dir
+
+    target = work_dir(spark, "search_index")
+    store_search_index(spark, folder, target)
+    return search_index(spark, target, q, stop_words(spark, folder))
