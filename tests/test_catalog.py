@@ -89,3 +89,26 @@ def test_unparseable_fields(spark):
 def test_dense_ids_are_gapless(spark, data_root):
     ids = jobs.catalog_dense_ids(spark, f"{data_root}/sf0.01").orderBy("line_id").collect()
     assert [r["id"] for r in ids] == list(range(len(ids)))
+
+
+def test_similar_products_equal_brute_force(spark, small):
+    import math
+
+    from vetrina.plans.catalog import current_products, similar_products_top10
+
+    vec = {r["line_id"]: {e["term"]: e["tf"] for e in r["terms"]}
+           for r in current_products(spark, small).collect() if r["terms"]}
+    norm = {i: math.sqrt(sum(v * v for v in d.values())) for i, d in vec.items()}
+    want = {}
+    for i, d in vec.items():
+        scores = []
+        for j, e in vec.items():
+            dot = sum(tf * e.get(t, 0) for t, tf in d.items())
+            if j != i and dot:
+                scores.append((round(dot / (norm[i] * norm[j]), 6), j))
+        scores.sort(key=lambda x: (-x[0], x[1]))
+        for rank, (s, j) in enumerate(scores[:10], 1):
+            want[(i, rank)] = (j, s)
+    got = {(r["line_id"], r["rank"]): (r["neighbour_line_id"], round(r["cos_sim"], 6))
+           for r in similar_products_top10(spark, small).collect()}
+    assert got == want
