@@ -14,7 +14,7 @@ def vectors(spark, texts):
     return [[(e["term"], e["tf"]) for e in r["terms"]] for r in rows], [r["norm_sq"] for r in rows]
 
 
-def test_contract_examples(spark):
+def test_worked_examples(spark):
     texts = ["portatile portatili", "gaming game", " ".join(f"w{i}" for i in range(1, 52)) + " w51",
              None, "", "più the", "512 16gb i7 1_000", "con la da", "PC Portatile con Custodia"]
     vecs, norms = vectors(spark, texts)

@@ -79,6 +79,7 @@ def test_clusters_match_union_find(spark, data_root):
 
 
 def test_unparseable_fields(spark):
+    # Deliberately broken catalogue values, made up for this test.
     rows = [(1, None, "12,5", "True", "4,5"), (2, " \t", "12 €", "maybe", "4.5 out of 5 stars"),
             (3, "ok", "Null", "False", " Null "), (4, "ok", "1.299,00", None, "6,0")]
     lines = spark.createDataFrame(rows, "line_id bigint, description string, price string, prime string, stars string")

@@ -25,6 +25,7 @@ def _search(spark, lines, q):
 
 
 def test_three_products_three_times(spark):
+    # Three made-up products, each repeated three times.
     rows = [(i, d, p, "True" if d == "PC1" else "False", "www.shop.example", s)
             for i, (d, p, s) in enumerate([("PC1", "99.99", "4.7"), ("PC2", "150.0", "2.5"), ("PC3", "11.0", "4.5")] * 3)]
     lines = spark.createDataFrame(rows, "line_id bigint, description string, price string, prime string, link string, stars string")
