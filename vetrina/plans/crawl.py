@@ -25,6 +25,22 @@ FROM listing_pages GROUP BY url
 HAVING count(*) FILTER (WHERE status = 200 AND html IS NOT NULL) > 0
 """
 
+CRAWL_COVERAGE_SQL = """
+WITH e AS (
+  SELECT template_id, CAST(g.page AS INT) AS page, replace(url_template, '{}', CAST(g.page AS VARCHAR)) AS url
+  FROM crawl_templates,
+       LATERAL (SELECT unnest(range(least(first_page, last_page), greatest(first_page, last_page) + 1)) AS page) g
+  WHERE last_page IS NOT NULL),
+ok AS (SELECT DISTINCT url FROM listing_pages WHERE status = 200 AND html IS NOT NULL),
+m AS (SELECT e.template_id, e.page, ok.url IS NOT NULL AS fetched FROM e LEFT JOIN ok ON e.url = ok.url),
+per AS (SELECT template_id, CAST(count(*) AS INT) AS expected, CAST(count(*) FILTER (WHERE fetched) AS INT) AS fetched,
+               list_sort(list(page) FILTER (WHERE NOT fetched)) AS missing_pages FROM m GROUP BY template_id)
+SELECT t.template_id, coalesce(expected, 0) AS expected, coalesce(fetched, 0) AS fetched,
+       coalesce(expected, 0) - coalesce(fetched, 0) AS missing,
+       coalesce(missing_pages, CAST([] AS INT[])) AS missing_pages
+FROM crawl_templates t LEFT JOIN per ON t.template_id = per.template_id
+"""
+
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listing_pages")

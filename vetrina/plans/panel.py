@@ -93,6 +93,34 @@ SELECT Id, CAST(row_number() OVER (ORDER BY day, Province_State NULLS FIRST, Cou
 FROM lagged WHERE Country_Region = 'Norvalia' AND Target = 'ConfirmedCases'
 """
 
+PANEL_FILL_MISSING_SQL = """
+SELECT Id, coalesce(County, 'na') AS County, coalesce(Province_State, 'na') AS Province_State,
+       coalesce(Country_Region, 'na') AS Country_Region, Population, Weight, coalesce(Date, 'na') AS Date,
+       coalesce(Target, 'na') AS Target, TargetValue, Loaded_At
+FROM panel_daily
+"""
+
+PANEL_SERIES_GAPS_SQL = _CURRENT_SQL + """,
+s AS (SELECT Country_Region, Province_State, County, Target, min(day) AS first_day, max(day) AS last_day,
+             CAST(count(DISTINCT day) AS INT) AS days_present, list(DISTINCT day) AS days
+      FROM dated WHERE day IS NOT NULL GROUP BY Country_Region, Province_State, County, Target),
+g AS (SELECT *, list_filter(CAST(generate_series(first_day, last_day, INTERVAL 1 DAY) AS DATE[]),
+                            lambda d: NOT list_contains(days, d)) AS missing_days FROM s)
+SELECT Country_Region, Province_State, County, Target, first_day, last_day, days_present, missing_days
+FROM g WHERE len(missing_days) > 0
+"""
+
+PANEL_WEEKLY_CHANGE_SQL = _CURRENT_SQL + """,
+t AS (SELECT Country_Region, Target, day, coalesce(sum(TargetValue), 0.0) AS total
+      FROM dated WHERE day IS NOT NULL GROUP BY Country_Region, Target, day),
+w AS (SELECT Country_Region, Target, CAST(date_trunc('week', day) AS DATE) AS week_start, sum(total) AS total,
+             count(*) AS days FROM t GROUP BY ALL)
+SELECT w.Country_Region, w.Target, w.week_start, w.total, w.days, p.total AS previous_total,
+       w.total - p.total AS change
+FROM w LEFT JOIN w AS p ON p.Country_Region = w.Country_Region AND p.Target = w.Target
+                        AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "panel_daily")

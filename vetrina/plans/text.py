@@ -18,6 +18,11 @@ SELECT line_id,
 FROM catalog_lines
 """
 
+DESCRIPTION_TOKENS_SQL = """
+SELECT line_id, coalesce(regexp_extract_all(lower(description), '[\\p{L}\\p{N}_]+'), []) AS tokens
+FROM catalog_lines
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_lines")
