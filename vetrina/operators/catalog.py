@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetrina.functions.numbers import parse_flag, parse_price, parse_stars
 from vetrina.functions.text import is_blank, strip_space
-from vetrina.operators.ordering import number_rows
+from vetrina.operators.ordering import number_rows, previous_row
 
 CATALOG_FIELDS = ["description", "price", "prime", "link", "stars"]
 
@@ -77,11 +77,11 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def price_changes(lines: DataFrame) -> DataFrame:
     """Lines whose price differs from the previous priced line of the same link.
 
-    The window is keyed by link; each link's lines are few next to the catalogue.
+    A popular link can repeat on a large share of all lines, so the previous line is found by a
+    distributed numbering in (link, line_id) order rather than a window per link.
     """
-    typed = typed_lines(lines).where(F.col("price").isNotNull())
-    w = Window.partitionBy("link").orderBy("line_id")
-    prev = typed.withColumn("previous_price", F.lag("price").over(w))
+    typed = typed_lines(lines).where(F.col("price").isNotNull()).select("line_id", "link", "price")
+    prev = previous_row(typed, ["link"], [F.col("line_id").asc()], {"price": "previous_price"})
     changed = prev.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
     return changed.select(
         "line_id", "link", "previous_price", "price",

@@ -54,6 +54,24 @@ def max_before(df: DataFrame, order: list[Column], value: str, out_col: str) ->
     return joined.withColumn(out_col, best).drop("_row_tag", "_part", "_p", "_before_part", "_before_row")
 
 
+def previous_row(df: DataFrame, group: list[str], order: list[Column], values: dict[str, str]) -> DataFrame:
+    """Add, for each row, columns from the preceding row of the same ``group`` in ``order``.
+
+    ``values`` maps a source column to the name of the new column.  Rows are numbered in
+    (group, order) with a range-partitioned sort, which splits even a group holding a third of
+    all rows over many tasks, and each row is joined to the row numbered one before it; a
+    window partitioned by the group would hold that whole group in one task.
+    """
+    numbered = number_rows(df, [F.col(g).asc() for g in group] + list(order), "_n")
+    prev = numbered.select(*[F.col(g).alias(f"_p_{g}") for g in group], (F.col("_n") + 1).alias("_pn"),
+                           *[F.col(src).alias(dst) for src, dst in values.items()])
+    cond = numbered["_n"] == prev["_pn"]
+    for g in group:
+        cond = cond & numbered[g].eqNullSafe(prev[f"_p_{g}"])
+    joined = numbered.join(prev, cond, "left")
+    return joined.drop("_n", "_pn", *[f"_p_{g}" for g in group])
+
+
 def top_rows(df: DataFrame, order: list[Column], k: int, out_col: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 (a per-partition top-k, then a merge)."""
     top = df.orderBy(*order).limit(k)

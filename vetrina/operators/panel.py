@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetrina.functions.dates import parse_ymd
-from vetrina.operators.ordering import number_rows
+from vetrina.operators.ordering import previous_row
 
 PANEL_COLUMNS = ["Id", "County", "Province_State", "Country_Region", "Population", "Weight", "Date",
                  "Target", "TargetValue", "Loaded_At"]
@@ -61,11 +61,9 @@ def lag_by_target(records: DataFrame) -> DataFrame:
     are instead numbered in (Target, day, Id) order with a distributed sort, and each row is
     joined to the row numbered one before it in the same Target.
     """
-    numbered = number_rows(records, [F.col("Target").asc(), F.col("day").asc(), F.col("Id").asc()], "_n")
-    prev = numbered.select(F.col("Target").alias("_t"), (F.col("_n") + 1).alias("_pn"),
-                           F.col("TargetValue").alias("PreviousDay"), F.col("day").alias("prev_day"))
-    joined = numbered.join(prev, (numbered["_n"] == prev["_pn"]) & (numbered["Target"] == prev["_t"]), "left")
-    return joined.select("Id", *SERIES, "day", "TargetValue", "PreviousDay", "prev_day")
+    out = previous_row(records, ["Target"], [F.col("day").asc(), F.col("Id").asc()],
+                       {"TargetValue": "PreviousDay", "day": "prev_day"})
+    return out.select("Id", *SERIES, "day", "TargetValue", "PreviousDay", "prev_day")
 
 
 def temporal_split(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:
