@@ -54,3 +54,46 @@ def test_coverage_counts_add_up(spark, small):
     for r in crawl_coverage(spark, small).collect():
         assert r["expected"] - r["fetched"] == r["missing"] == len(r["missing_pages"])
         assert r["missing_pages"] == sorted(r["missing_pages"])
+
+
+def test_templates_with_odd_ranges(spark):
+    import datetime as dt
+
+    added = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    templates = spark.createDataFrame(
+        [(1, "s.example", "pc", "https://s.example/s?k=pc&page={}", 5, 3, added),
+         (2, "s.example", "pc", "https://s.example/s?k=pc&page={}", 3, 5, added),   # the same template again
+         (3, "s.example", "tv", "https://s.example/s?k=tv&page={}", 7, None, added),
+         (4, "s.example", "hd", "https://s.example/s?k=hd&page={}", 9, 9, added)],
+        "template_id bigint, shop string, keyword string, url_template string, first_page int, last_page int, "
+        "added_at timestamp")
+    pages = spark.createDataFrame(
+        [(10, "https://s.example/s?k=pc&page=4", 200, "<html></html>"),
+         (11, "https://s.example/s?k=pc&page=5", 503, None),
+         (12, "https://s.example/s?k=hd&page=9", 200, "<html>")],
+        "page_id bigint, url string, status int, html string")
+    urls = {(r["template_id"], r["page"], r["url"]) for r in ex.expand_templates(templates).collect()}
+    assert {(t, p) for t, p, _ in urls} == {(1, 3), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5), (4, 9)}
+    assert (4, 9, "https://s.example/s?k=hd&page=9") in urls
+    cov = {r["template_id"]: tuple(r)[1:] for r in ex.crawl_coverage(templates, pages).collect()}
+    assert cov == {1: (3, 1, 2, [3, 5]), 2: (3, 1, 2, [3, 5]), 3: (0, 0, 0, []), 4: (1, 1, 0, [])}
+
+
+def test_page_completeness(spark):
+    pages = spark.createDataFrame(
+        [(1, "u1", 200, "<html><body></body></HTML>\n \t"), (2, "u2", 200, "<html><body><div>cut"),
+         (3, "u3", 404, ""), (4, "u4", 503, None)],
+        "page_id bigint, url string, status int, html string")
+    health = {r["page_id"]: (r["kind"], r["complete"]) for r in ex.page_health(pages, ex.listing_items(pages)).collect()}
+    assert health == {1: ("no_items", True), 2: ("no_items", False), 3: ("error", False), 4: ("error", False)}
+
+
+def test_pages_whose_items_have_no_fields(spark):
+    # A made-up page with two result items that carry none of the fields.
+    html = '<div data-component-type="s-search-result"></div><div data-component-type="s-search-result"> </div>'
+    pages = spark.createDataFrame([(1, "https://s.example/p", 200, html)],
+                                  "page_id bigint, url string, status int, html string")
+    items = ex.listing_items(pages).orderBy("item_pos").collect()
+    assert [(r["item_pos"], r["description"], r["href"], r["prime"]) for r in items] == [(0, None, None, False),
+                                                                                        (1, None, None, False)]
+    assert [r["reason"] for r in ex.rejects(ex.listing_items(pages)).collect()] == ["no_description_no_link"] * 2

@@ -41,6 +41,8 @@ def extract_with_spec(pages: DataFrame, spec: dict, partitions: int | None = Non
                     out_ids.append(page_id)
                     out_pos.append(pos)
                     out_fields.append(found)
+            if not out_ids:
+                continue
             yield pd.DataFrame({"page_id": pd.Series(out_ids, dtype="int64"),
                                 "item_pos": pd.Series(out_pos, dtype="int32"),
                                 "fields": out_fields})
