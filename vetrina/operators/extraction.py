@@ -2,7 +2,8 @@
 
 Pages are parsed once, per partition, by ``mapInPandas`` (Arrow batches in, item rows out);
 everything after the parse (validation, links, counts, joins) is built-in Spark expressions.
-Pages are spread over tasks before parsing, since a stored table may be one large file.
+A scan with fewer partitions than the cluster's parallelism (one large file) is spread over
+tasks before parsing; otherwise the raw HTML is parsed where it is read, with no shuffle.
 """
 
 from __future__ import annotations
@@ -48,7 +49,15 @@ def extract_with_spec(pages: DataFrame, spec: dict, partitions: int | None = Non
                                 "fields": out_fields})
 
     spread = pages.select("page_id", "html")
-    spread = spread.repartition(partitions) if partitions else spread.repartition("page_id")
+    if partitions:
+        spread = spread.repartition(partitions)
+    else:
+        # Many input files already spread the parse; only a scan with fewer partitions than the
+        # cluster can run at once (one large file) is redistributed, so raw HTML is shuffled
+        # only when that buys parallelism.
+        parallelism = pages.sparkSession.sparkContext.defaultParallelism
+        if spread.rdd.getNumPartitions() < parallelism:
+            spread = spread.repartition(parallelism)
     return spread.mapInPandas(parse, ITEM_SCHEMA)
 
 
