@@ -218,20 +218,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """Per document: its number of tokens, and digests of its ids and of the text decoded from them.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are not used.
-    """
+    """Per ``doc_id``: the ``ids`` of its text, how many they are, and the text ``decoded`` from them."""
     ship_package(docs.sparkSession)
     encoded = docs.select("doc_id", token_ids(docs["text"], definition).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decoded_text(F.col("ids"), definition).alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          decoded_text(F.col("ids"), definition).alias("decoded"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode the whole text of every document with the byte-level vocabulary of 50,000 merges."""
-    return encode_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    """Encode the whole text of every document with the byte-level vocabulary of 50,000 merges.
+
+    Returns per document its number of tokens, and digests of its ids and of the decoded text.
+    """
+    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return encoded.select(
+        "doc_id", "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

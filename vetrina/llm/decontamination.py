@@ -62,13 +62,17 @@ def fingerprints(words: Column) -> Column:
     return F.array_distinct(F.get(hashed, F.lit(0)))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text_key`` of every document, with its number of words, those inside
-    benchmark windows (``n_hit``), and the sorted ``items`` whose windows occur in it."""
+def hashed_texts(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"text_key": text_key(F.coalesce("text", F.lit(""))), "words": word_hashes(F.col("text"))})
+
+
+def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The different texts of ``docs`` that hold benchmark windows: their key, the number of words
+    inside them (``n_hit``), and the sorted ``items`` that the windows are from."""
     items = materialise(windows(benchmark), "benchmark_windows")
     short = [row["length"] for row in items.where(F.col("length") < WINDOW).select("length").distinct().collect()]
     marks = materialise(items.select(F.explode("fingerprints").alias("mark")).distinct(), "benchmark_marks")
-    hashed = docs.select("doc_id", text_key(F.coalesce("text", F.lit(""))).alias("text_key"), word_hashes(F.col("text")).alias("words"))
+    hashed = hashed_texts(docs.select("text"))
 
     own = F.concat(fingerprints(F.col("words")), *(F.array_distinct(grams(F.col("words"), n)) for n in short))
     touched = materialise(
@@ -86,14 +90,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("text_key").agg(F.collect_set(F.struct("at", "length")).alias("hits"),
                                  F.collect_set(F.col("item_id").cast("string")).alias("items")))
     covered = F.flatten(F.transform("hits", lambda hit: F.sequence(hit["at"], hit["at"] + hit["length"] - 1)))
-    found = materialise(hits.select("text_key", F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
+    return materialise(hits.select("text_key", F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
                                     F.sort_array("items").alias("items")), "contaminated_texts")
-    return (hashed.select("doc_id", "text_key", F.size("words").cast("bigint").alias("n_words"))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id`` of every document, with its number of words, ``n_hit`` and ``items``."""
+    found = contaminated_texts(docs, benchmark)
+    return (hashed_texts(docs).select("doc_id", "text_key", F.size("words").cast("bigint").alias("n_words"))
             .join(sized(found), "text_key", "left")
             .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("bigint")),
                           "items": F.coalesce("items", F.array().cast("array<string>"))}))
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a window of a benchmark item."""
+    found = contaminated_texts(docs, benchmark).select("text_key")
+    keyed = docs.withColumn("text_key", text_key(F.coalesce("text", F.lit(""))))
+    return keyed.join(sized(found), "text_key", "left_anti").select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in passages of the benchmark, and of which items."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
