@@ -1,11 +1,11 @@
-"""Connected components of lines linked through shared keys.
-
-Lines and keys form a bipartite graph (a line is linked to each of its keys).  Labels start as
-the line's own id and repeatedly take the minimum over shared keys; a pointer-jumping step
-(a line adopts the label of the line its label names) makes long chains converge in a
-logarithmic number of rounds.  Every round is a pair of aggregations with map-side partial
-aggregation, so a key held by a third of all lines costs one small row per task, and the
-lineage is cut with a reliable checkpoint after each round.
+"""Connected components of nodes linked through shared keys.
+
+Nodes and keys form a bipartite graph.  Labels start as the node's own id.  In each round a node
+takes the smallest label among the nodes it shares a key with, passes it on to the node that its
+old label names, and then takes the label of the node that its new label names.  Passing labels
+on joins whole trees at once, so the number of rounds grows with the logarithm of a chain's
+length.  Every round is a few aggregations with map-side partial aggregation, so a key held by a
+third of all nodes costs one small row per task, and the labels are stored after each round.
 """
 
 from __future__ import annotations
@@ -13,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetrina.session import checkpoint_root
 from vetrina.session import materialise as store
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "line_id",
                          key_col: str = "key") -> DataFrame:
@@ -25,24 +22,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "li
 
     ``nodes`` has one row per node; ``edges`` has (node, key) rows linking nodes to keys.
     """
-    checkpoint_root(nodes.sparkSession)
     edges = store(edges.select(node_col, key_col).distinct(), "component_edges")
     labels = store(nodes.select(node_col, F.col(node_col).alias("label")), "component_labels")
-    for _ in range(MAX_ROUNDS):
-        key_label = edges.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_label, key_col).groupBy(node_col).agg(F.min("klabel").alias("nl"))
-        step = labels.join(via_keys, node_col, "left").select(
-            node_col, F.least("label", F.coalesce("nl", "label")).alias("label"))
-        target = step.select(F.col(node_col).alias("_target"), F.col("label").alias("_target_label"))
-        jumped = step.join(target, step["label"] == target["_target"], "left").select(
-            node_col, F.least("label", F.coalesce("_target_label", "label")).alias("label"))
-        jumped = store(jumped, "component_labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), node_col) \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    changed = True
+    while changed:
+        by_key = edges.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("smallest"))
+        by_node = edges.join(by_key, key_col).groupBy(node_col).agg(F.min("smallest").alias("smallest"))
+        lowered = labels.join(by_node, node_col, "left").select(
+            node_col, F.col("label").alias("old"), F.least("label", F.coalesce("smallest", "label")).alias("label"))
+        passed_on = lowered.where("label < old").groupBy(F.col("old").alias(node_col)).agg(F.min("label").alias("offered"))
+        hooked = store(lowered.join(passed_on, node_col, "left").select(
+            node_col, "old", F.least("label", F.coalesce("offered", "label")).alias("label")), "component_labels")
+        above = hooked.select(F.col(node_col).alias("above"), F.col("label").alias("above_label"))
+        jumped = store(hooked.join(above, hooked["label"] == above["above"]).select(
+            node_col, "old", F.least("label", "above_label").alias("label")), "component_labels")
+        changed = jumped.where("label < old").limit(1).count() > 0
+        labels = jumped.drop("old")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(node_col, F.col("label").alias("cluster_id"), "cluster_size")
