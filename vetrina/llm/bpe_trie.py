@@ -17,9 +17,9 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetrina.session import ship_package
@@ -35,10 +35,10 @@ WORDS = regex.compile(
 STRETCHES = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
 
 #: Distinct words and stretches remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 
 #: Characters whose new words enter the trie together.
-PORTION = 4_000_000
+PORTION = 2_000_000
 
 NEVER = 1 << 60
 
@@ -73,7 +73,7 @@ class TrieEncoder:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.words: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
-        self.side_by_side: dict[tuple[int, int], bool] = {}
+        self.side_by_side: dict[int, bool] = {}
         self.ends: dict[int, list[tuple[int, int]]] = {}
         self.starts: dict[int, list[tuple[int, int]]] = {}
 
@@ -112,37 +112,40 @@ class TrieEncoder:
         token of the vocabulary that stays apart from the last token before it.
         """
         ids, apart, longest = self.ids, self.side_by_side, self.longest
-        path, last = b"", [(-1, 0)]
+        path, last, starts = b"", [-1], [0]
         for spelled, word in sorted((w.encode(), w) for w in words):
             shared = len(os.path.commonprefix((path, spelled)))
-            del last[shared + 1:]
+            del last[shared + 1:], starts[shared + 1:]
             path = spelled
             for end in range(shared + 1, len(path) + 1):
-                for start in range(max(0, end - longest), end):
+                for start in range(end - longest if end > longest else 0, end):
                     token = ids.get(path[start:end])
                     if token is None:
                         continue
                     if not start:
                         break
-                    pair = last[start][0], token
-                    if pair not in apart:
-                        apart[pair] = self.stay_apart(*pair)
-                    if apart[pair]:
+                    pair = last[start] << 32 | token
+                    stays = apart.get(pair)
+                    if stays is None:
+                        stays = apart[pair] = self.stay_apart(last[start], token)
+                    if stays:
                         break
                 else:
                     raise ValueError(f"the vocabulary has no token for the byte {path[end - 1]}")
-                last.append((token, start))
-            tokens, end = [], len(path)
+                last.append(token)
+                starts.append(start)
+            encoded, end = b"", len(path)
             while end:
-                token, end = last[end]
-                tokens.append(token)
-            self.words[word] = struct.pack(f"<{len(tokens)}I", *reversed(tokens))
+                encoded = last[end].to_bytes(4, "little") + encoded
+                end = starts[end]
+            self.words[word] = encoded
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of texts as little-endian unsigned 32-bit integers."""
         if len(self.words) + len(self.stretches) > REMEMBERED_WORDS:
             self.words.clear()
             self.stretches.clear()
+        if len(self.side_by_side) > REMEMBERED_WORDS:
             self.side_by_side.clear()
         pieces = [self.cut.split(text) if self.cut else [text] for text in texts]
         cut = [[STRETCHES.findall(p) for p in text[::2]] for text in pieces]
@@ -186,31 +189,6 @@ def encoder(definition: str) -> TrieEncoder:
     return _encoders[key]
 
 
-def token_ids(text: Column, definition: str) -> Column:
-    """The ids of a text column as binary: little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_texts = encoder(definition).encode_all
-        for texts in batches:
-            encoded = []
-            for some in portions(texts):
-                encoded += encode_texts(some)
-            yield pd.Series(encoded, dtype=object)
-
-    return encode(F.coalesce(text, F.lit("")))
-
-
-def decoded_text(ids: Column, definition: str) -> Column:
-    """The text of a column of binary ids."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode_ids = encoder(definition).decode
-        for encoded in batches:
-            yield pd.Series([decode_ids(i) for i in encoded], dtype=object)
-
-    return decode(ids)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder``, by default the one named by TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -220,9 +198,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """Per ``doc_id``: the ``ids`` of its text, how many they are, and the text ``decoded`` from them."""
     ship_package(docs.sparkSession)
-    encoded = docs.select("doc_id", token_ids(docs["text"], definition).alias("ids"))
-    return encoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                          decoded_text(F.col("ids"), definition).alias("decoded"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(definition)
+        for batch in batches:
+            done = 0
+            for texts in portions(text.as_py() for text in batch["text"]):
+                ids = own.encode_all(texts)
+                yield pa.RecordBatch.from_arrays([
+                    batch["doc_id"][done:done + len(texts)], pa.array(ids, pa.binary()),
+                    pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(own.decode, ids), pa.string()),
+                ], names=["doc_id", "ids", "n_tokens", "decoded"])
+                done += len(texts)
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        encode, f"doc_id {key}, ids binary, n_tokens long, decoded string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
