@@ -34,7 +34,7 @@ from vetrina.sources.tables import read_table
 STRETCHES = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
 
 #: Distinct stretches remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_STRETCHES = 800_000
+REMEMBERED_STRETCHES = 900_000
 
 #: Stands for a null document id in the files.
 NO_ID = np.iinfo("int64").min
@@ -77,6 +77,17 @@ class StretchEncoder:
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in found]
 
 
+_encoders: dict[int, StretchEncoder] = {}
+
+
+def encoder(definition: str, kind: np.dtype) -> StretchEncoder:
+    """One encoder per worker and tokenizer, kept between tasks."""
+    key = hash(definition)
+    if key not in _encoders:
+        _encoders[key] = StretchEncoder(definition, kind)
+    return _encoders[key]
+
+
 def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str) -> DataFrame:
     """Encode ``text`` of ``docs``, add ``end_id`` to each document and store all ids in ``folder``.
 
@@ -88,7 +99,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     kind = id_type(definition)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = StretchEncoder(definition, kind)
+        encode = encoder(definition, kind).encode
         end = np.array([end_id], kind).tobytes()
         store, root = storage(folder)
         store.create_dir(root)
@@ -99,7 +110,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
         with store.open_output_stream(f"{own}.ids") as file:
             for batch in batches:
                 for texts in portions(batch["text"]):
-                    encoded = [e + end for e in encoder.encode(texts)]
+                    encoded = [e + end for e in encode(texts)]
                     file.write(b"".join(encoded))
                     lengths.append(np.fromiter(map(len, encoded), "<i8", len(encoded)) // kind.itemsize)
                 ids.append(batch["doc_id"].to_numpy("<i8"))
