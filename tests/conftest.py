@@ -24,15 +24,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def duckdb_rows(folder, sql):
-    """Run ``sql`` in DuckDB with every table of ``folder`` registered as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
-    return con.execute(sql).fetchall()

@@ -2,13 +2,16 @@ import math
 
 from pyspark.sql import functions as F
 
+from vetrina.functions.vectors import cosine
 from vetrina.operators.analysis import term_vectors, text_vector
 from vetrina.operators.catalog import load_catalog
 from vetrina.operators.index import postings
 from vetrina.operators.search import collect_query_vector, rank_all, score_single_query
 from vetrina.operators.sql_functions import analyse_text
+from vetrina.plans.catalog import load_catalog_tsv
 from vetrina.plans.common import stop_words
 from vetrina.plans.search import search_catalog, search_catalog_top20
+from vetrina.sources.catalog_tsv import append_catalog_tsv
 from vetrina.sources.tables import read_table
 
 STOPS = ["con", "la", "da"]
@@ -24,19 +27,30 @@ def _search(spark, lines, q):
     return [(r["rank"], r["id"], round(r["cos_sim"], 6)) for r in ranked.orderBy("rank").collect()]
 
 
-def test_three_products_three_times(spark):
-    # Three made-up products, each repeated three times.
-    rows = [(i, d, p, "True" if d == "PC1" else "False", "www.shop.example", s)
-            for i, (d, p, s) in enumerate([("PC1", "99.99", "4.7"), ("PC2", "150.0", "2.5"), ("PC3", "11.0", "4.5")] * 3)]
-    lines = spark.createDataFrame(rows, "line_id bigint, description string, price string, prime string, link string, stars string")
-    assert _search(spark, lines, "PC1") == [(1, 0, 1.0), (2, 3, 1.0), (3, 6, 1.0)]
-    assert [(i, s) for _, i, s in _search(spark, lines, "pc1 pc2")] == [(i, 0.707107) for i in (0, 1, 3, 4, 6, 7)]
-    assert [(i, s) for _, i, s in _search(spark, lines, "pc1 pc1 pc2")] == \
-        [(0, 0.894427), (3, 0.894427), (6, 0.894427), (1, 0.447214), (4, 0.447214), (7, 0.447214)]
-    assert [(i, s) for _, i, s in _search(spark, lines, "pc1 zzz")] == [(0, 0.707107), (3, 0.707107), (6, 0.707107)]
+def test_scores_of_small_catalogue(spark):
+    # Made-up products; the last one repeats a word.
+    names = ["lampada rossa", "lampada", "sedia verde", "sedia sedia"]
+    lines = spark.createDataFrame([(i, n, "12,50", "True", "https://negozio.example/x", "3,9") for i, n in enumerate(names)],
+                                  "line_id bigint, description string, price string, prime string, link string, stars string")
+    assert _search(spark, lines, "LAMPADA") == [(1, 1, 1.0), (2, 0, 0.707107)]
+    assert _search(spark, lines, "sedia verde") == [(1, 2, 1.0), (2, 3, 0.707107)]
     assert _search(spark, lines, "con 512") == []
 
 
+def test_equal_vectors_score_at_most_one(spark):
+    vectors = spark.range(1, 51).selectExpr("transform(sequence(1, id), x -> struct(cast(x as string) as term, 1L as tf)) as v")
+    assert vectors.select(cosine("v", "v").alias("c")).where("c > 1 or c < 0.999").count() == 0
+
+
+def test_scraped_file_loads_by_column_name(spark, tmp_path):
+    # Made-up rows in a file with reordered, extra and absent columns.
+    rows = [("https://negozio.example/a", "x", "lampada", "1.299,00"), ("https://negozio.example/b", "y", "sedia", None)]
+    append_catalog_tsv(spark.createDataFrame(rows, "link string, note string, description string, price string").coalesce(1),
+                       str(tmp_path / "c"), ["link", "note", "description", "price"])
+    got = load_catalog_tsv(spark, str(tmp_path / "c")).orderBy("id").collect()
+    assert [(r["id"], r["description"], str(r["price"]), r["stars"]) for r in got] == [(0, "lampada", "1299.00", None), (1, "sedia", "None", None)]
+
+
 def _brute_force(spark, folder, q):
     stops = frozenset(stop_words(spark, folder))
     lines = read_table(spark, folder, "catalog_lines").select("line_id", "description").orderBy("line_id").collect()

@@ -35,13 +35,18 @@ def vector_dot(q, d) -> Column:
                       F.lit(0).cast("bigint"))
 
 
+def at_most_one(similarity: Column) -> Column:
+    """A similarity without the rounding error that can lift it over 1; 0 where it is undefined."""
+    return F.least(F.coalesce(similarity, F.lit(0.0)), F.lit(1.0))
+
+
 def cosine(q, d) -> Column:
     """Cosine similarity of raw counts; 0 when either vector is empty."""
     denom = F.sqrt(norm_sq(q)) * F.sqrt(norm_sq(d))
-    return F.coalesce(F.try_divide(vector_dot(q, d).cast("double"), denom), F.lit(0.0))
+    return at_most_one(F.try_divide(vector_dot(q, d).cast("double"), denom))
 
 
 def cosine_from_parts(dot, q_norm_sq, d_norm_sq) -> Column:
     """Cosine from a dot product and the two sums of squares."""
     denom = F.sqrt(_as_col(q_norm_sq).cast("double")) * F.sqrt(_as_col(d_norm_sq).cast("double"))
-    return F.coalesce(F.try_divide(_as_col(dot).cast("double"), denom), F.lit(0.0))
+    return at_most_one(F.try_divide(_as_col(dot).cast("double"), denom))

@@ -27,7 +27,10 @@ def successful(pages: DataFrame) -> Column:
 
 
 def extract_with_spec(pages: DataFrame, spec: dict, partitions: int | None = None) -> DataFrame:
-    """One row per item found in ``pages`` (page_id, html): its position and found fields."""
+    """One row per item found in ``pages`` (page_id, html): its position and found fields.
+
+    Pages are parsed where they are read, unless ``partitions`` asks for another spread.
+    """
     ship_package(pages.sparkSession)
     spec_json = json.dumps(spec)
 
@@ -51,13 +54,6 @@ def extract_with_spec(pages: DataFrame, spec: dict, partitions: int | None = Non
     spread = pages.select("page_id", "html")
     if partitions:
         spread = spread.repartition(partitions)
-    else:
-        # Many input files already spread the parse; only a scan with fewer partitions than the
-        # cluster can run at once (one large file) is redistributed, so raw HTML is shuffled
-        # only when that buys parallelism.
-        parallelism = pages.sparkSession.sparkContext.defaultParallelism
-        if spread.rdd.getNumPartitions() < parallelism:
-            spread = spread.repartition(parallelism)
     return spread.mapInPandas(parse, ITEM_SCHEMA)
 
 

@@ -19,14 +19,14 @@ from vetrina.session import ship_package
 TERM_COSINE_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION term_cosine(q {VECTOR_TYPE}, d {VECTOR_TYPE})
 RETURNS DOUBLE
-RETURN coalesce(
+RETURN least(1.0D, coalesce(
   try_divide(
     CAST(aggregate(q, CAST(0 AS BIGINT),
       (acc, x) -> acc + x.tf * coalesce(aggregate(filter(d, y -> y.term = x.term), CAST(0 AS BIGINT),
                                                   (a2, y) -> a2 + y.tf), 0)) AS DOUBLE),
     sqrt(CAST(aggregate(q, CAST(0 AS BIGINT), (acc, x) -> acc + x.tf * x.tf) AS DOUBLE))
       * sqrt(CAST(aggregate(d, CAST(0 AS BIGINT), (acc, x) -> acc + x.tf * x.tf) AS DOUBLE))),
-  0.0D)
+  0.0D))
 """
 
 

@@ -9,7 +9,7 @@ from the many files that appends produce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CATALOG_TEXT_COLUMNS = ["description", "price", "prime", "link", "stars"]
@@ -33,14 +33,31 @@ def append_catalog_tsv(df: DataFrame, path: str, columns: list[str] | None = Non
     out.write.mode("append").options(**TSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of a folder's files."""
+    return spark.read.options(**TSV_OPTIONS).option("multiLine", "true").csv(path).columns
+
+
 def read_catalog_tsv(spark: SparkSession, path: str, columns: list[str] | None = None,
-                     types: dict[str, str] | None = None) -> DataFrame:
-    """Read a folder of catalogue TSV files; 'Null', null and empty text all read as null."""
-    cols = columns or CATALOG_TEXT_COLUMNS
+                     types: dict[str, str] | None = None, order: bool = False) -> DataFrame:
+    """Read a folder of catalogue TSV files; 'Null', null and empty text all read as null.
+
+    Columns are found by the names in the header line: further ones are dropped, and missing
+    ones are null.  The files of a folder share one header.
+    """
     types = types or {}
-    schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in cols)
-    raw = spark.read.schema(schema).options(**TSV_OPTIONS).option("multiLine", "true").csv(path)
-    return raw.select(*[
-        (F.when(F.col(c) != "", F.col(c)) if types.get(c, "string") == "string" else F.col(c)).alias(c)
-        for c in cols
-    ])
+    raw = spark.read.options(**TSV_OPTIONS).option("multiLine", "true").csv(path)
+
+    def value(column: str) -> Column:
+        text = F.when(F.col(column) != "", F.col(column)) if column in raw.columns else F.lit(None)
+        return text.cast(types.get(column, "string")).alias(column)
+
+    return raw.select(*map(value, columns or CATALOG_TEXT_COLUMNS), *kept_order(order))
+
+
+def kept_order(order: bool) -> list[Column]:
+    """Columns that sort rows as they were appended: by time of the file, its name, and line."""
+    if not order:
+        return []
+    return [F.col("_metadata.file_modification_time").alias("_appended"), F.col("_metadata.file_name").alias("_file"),
+            F.monotonically_increasing_id().alias("_line")]
