@@ -67,7 +67,9 @@ class TrieEncoder:
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = order
             self.parts.setdefault(vocabulary[left + right], (*pair, order))
-        self.longest = max(map(len, self.ids))
+        self.reach: dict[bytes, int] = {}
+        for name in self.ids:
+            self.reach[name[-3:]] = max(len(name), self.reach.get(name[-3:], 3))
         self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.spelling |= {i: text.encode() for text, i in self.added.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
@@ -109,15 +111,17 @@ class TrieEncoder:
         right, so the list of states along the current path is all of the trie that is needed.
 
         A state is the last token of the encoding of the path so far, and where it starts: a
-        token of the vocabulary that stays apart from the last token before it.
+        token of the vocabulary that stays apart from the last token before it.  The path's last
+        three bytes tell how long a token that ends in them can be.
         """
-        ids, apart, longest = self.ids, self.side_by_side, self.longest
+        ids, apart, reach = self.ids, self.side_by_side, self.reach
         path, last, starts = b"", [-1], [0]
         for spelled, word in sorted((w.encode(), w) for w in words):
             shared = len(os.path.commonprefix((path, spelled)))
             del last[shared + 1:], starts[shared + 1:]
             path = spelled
             for end in range(shared + 1, len(path) + 1):
+                longest = reach.get(path[end - 3 if end > 3 else 0:end], 3)
                 for start in range(end - longest if end > longest else 0, end):
                     token = ids.get(path[start:end])
                     if token is None:
