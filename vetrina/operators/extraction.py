@@ -109,14 +109,16 @@ def page_health(pages: DataFrame, items: DataFrame) -> DataFrame:
         F.count_if(reject_reason().isNull()).cast("int").alias("kept"),
         F.count_if(reject_reason().isNotNull()).cast("int").alias("rejected"),
     )
-    joined = pages.select("page_id", "status", "html").join(counts, "page_id", "left")
-    ok = (F.col("status") == 200) & F.col("html").isNotNull()
-    kind = F.when(~ok, "error").when(F.coalesce(F.col("items"), F.lit(0)) == 0, "no_items").otherwise("ok")
     trimmed = F.expr("lower(trim(TRAILING ' \t\n\r\f' || char(11) FROM html))")
-    complete = F.coalesce(trimmed.endswith("</html>"), F.lit(False))
+    flags = pages.select(
+        "page_id", "status", ((F.col("status") == 200) & F.col("html").isNotNull()).alias("_ok"),
+        F.coalesce(trimmed.endswith("</html>"), F.lit(False)).alias("complete"))
+    joined = flags.join(counts, "page_id", "left")
+    ok = F.col("_ok")
+    kind = F.when(~ok, "error").when(F.coalesce(F.col("items"), F.lit(0)) == 0, "no_items").otherwise("ok")
     zero = F.lit(0)
     return joined.select(
-        "page_id", "status", kind.alias("kind"), complete.alias("complete"),
+        "page_id", "status", kind.alias("kind"), "complete",
         F.when(ok, F.coalesce("items", zero)).otherwise(zero).alias("items"),
         F.when(ok, F.coalesce("kept", zero)).otherwise(zero).alias("kept"),
         F.when(ok, F.coalesce("rejected", zero)).otherwise(zero).alias("rejected"),

@@ -52,10 +52,11 @@ def vocabulary_frequency(posts: DataFrame, n_documents: int) -> DataFrame:
 
 def write_index(posts: DataFrame, folder: str, doc_col: str = "id") -> dict[str, str]:
     """Store postings sorted by term (so term filters prune Parquet row groups) and the
-    per-term lists.  Returns the two paths."""
+    per-term lists.  A frequent term's postings are spread over several files by document.
+    Returns the two paths."""
     post_path = f"{folder}/postings"
     list_path = f"{folder}/inverted_index"
-    posts.repartitionByRange("term").sortWithinPartitions("term", doc_col).write.mode("overwrite").parquet(post_path)
+    posts.repartitionByRange("term", doc_col).sortWithinPartitions("term", doc_col).write.mode("overwrite").parquet(post_path)
     inverted_index(posts, doc_col).repartitionByRange("term").sortWithinPartitions("term") \
         .write.mode("overwrite").parquet(list_path)
     return {"postings": post_path, "inverted_index": list_path}

@@ -3,8 +3,8 @@
 ``number_rows`` sorts with a range-partitioned sort, tags each row with its partition and its
 place inside the partition, and stores the tagged rows (so the numbering is fixed even if a
 stage is re-run after an executor loss).  It then counts rows per sorted partition (one number
-per partition, a size bounded by the partition count, not by the data) and adds each
-partition's offset as a literal map lookup.
+per partition, a size bounded by the partition count, not by the data) and joins each
+partition's offset to its rows.
 """
 
 from __future__ import annotations
@@ -25,15 +25,11 @@ def number_rows(df: DataFrame, order: list[Column], out_col: str, start: int = 0
     tagged = materialise(df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_row_tag"), _LOCAL_BITS)
     local = F.col("_row_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy(part).count().collect())
-    if not counts:
-        return tagged.withColumn(out_col, F.lit(start).cast("bigint")).drop("_row_tag")
-    offsets, running = {}, 0
-    for p, n in counts:
-        offsets[p] = running
-        running += n
-    table = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    return tagged.withColumn(out_col, table[part] + local + F.lit(start)).drop("_row_tag")
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(part.alias("_p")).count().select(
+        "_p", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    joined = tagged.withColumn("_part", part).join(F.broadcast(offsets), F.col("_part") == F.col("_p"))
+    return joined.withColumn(out_col, F.col("_offset") + local + F.lit(start)).drop("_row_tag", "_part", "_p", "_offset")
 
 
 def max_before(df: DataFrame, order: list[Column], value: str, out_col: str) -> DataFrame:

@@ -84,6 +84,11 @@ def top_k_per_query(scored: DataFrame, query_col: str, k: int, key: str = "id")
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def attach_documents(ranked: DataFrame, documents: DataFrame, key: str = "id") -> DataFrame:
-    """Join ranked hits with their catalogue rows and vectors and project the result columns."""
-    return ranked.join(documents, key).select(*RESULT_COLUMNS)
+def attach_documents(ranked: DataFrame, *tables: DataFrame, key: str = "id", few: bool = False) -> DataFrame:
+    """Join ranked hits with their catalogue rows and vectors and project the result columns.
+
+    ``few`` says that the hits are a top-k: they are then sent to the tables, which stay in place.
+    """
+    for table in tables:
+        ranked = (F.broadcast(ranked) if few else ranked).join(table, key)
+    return ranked.select(*RESULT_COLUMNS)

@@ -14,14 +14,14 @@ from vetrina.session import work_dir
 
 def store_search_index(spark: SparkSession, folder: str, target: str) -> dict[str, str]:
     """Analyse the catalogue of ``folder`` and store the index under ``target``: postings sorted
-    by term, the per-term lists, and each product's catalogue row with its vector."""
+    by term, the per-term lists, and each product's catalogue row with its vector, sorted by id."""
     stops = stop_words(spark, folder)
     products = catalog(spark, folder)
     vectors = product_vectors(products, stops)
     paths = write_index(postings(vectors), target)
     paths["documents"] = f"{target}/documents"
     products.join(vectors.select("id", "terms", "n_terms", "norm_sq"), "id") \
-        .write.mode("overwrite").parquet(paths["documents"])
+        .repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(paths["documents"])
     return paths
 
 

@@ -29,10 +29,9 @@ def _scored(spark: SparkSession, folder: str, q: str | None, ascii_only: bool):
     vectors = product_vectors(products, stops, ascii_only=ascii_only)
     qvec, q_norm_sq = query_vector(q, stops)
     if not qvec:
-        return None, None
+        return None, ()
     scored = score_single_query(postings(vectors), qvec, q_norm_sq)
-    documents = products.join(vectors.select("id", "terms"), "id")
-    return scored, documents
+    return scored, (products, vectors.select("id", "terms"))
 
 
 def search_catalog(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY,
@@ -43,10 +42,10 @@ def search_catalog(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUE
     With ``ascii_only`` the descriptions are tokenised on ASCII word characters while the query
     keeps the Unicode tokenizer, as the cluster version of the search did.
     """
-    scored, documents = _scored(spark, folder, q, ascii_only)
+    scored, tables = _scored(spark, folder, q, ascii_only)
     if scored is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return attach_documents(rank_all(scored), documents).select(*RESULT_COLUMNS)
+    return attach_documents(rank_all(scored), *tables)
 
 
 def search_catalog_ascii(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
@@ -56,11 +55,11 @@ def search_catalog_ascii(spark: SparkSession, folder: str, q: str | None = DEFAU
 
 def search_catalog_top20(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, k: int = 20) -> DataFrame:
     """The first ``k`` results of ``search_catalog`` (a top-k, not a full sort)."""
-    scored, documents = _scored(spark, folder, q, False)
+    scored, tables = _scored(spark, folder, q, False)
     if scored is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     top = top_rows(scored, score_order(), k, "rank").withColumn("rank", F.col("rank").cast("int"))
-    return attach_documents(top, documents).select(*RESULT_COLUMNS)
+    return attach_documents(top, *tables, few=True)
 
 
 def search_index(spark: SparkSession, index_folder: str, q: str | None, stop_words_list: list[str],
@@ -81,7 +80,7 @@ def search_index(spark: SparkSession, index_folder: str, q: str | None, stop_wor
         ranked = rank_all(scored)
     else:
         ranked = top_rows(scored, score_order(), k, "rank").withColumn("rank", F.col("rank").cast("int"))
-    return attach_documents(ranked, documents).select(*RESULT_COLUMNS)
+    return attach_documents(ranked, documents, few=k is not None)
 
 
 def search_stored_index(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
