@@ -17,6 +17,7 @@ gives an empty table.  Without labelled documents of both classes every score is
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -62,7 +63,7 @@ def subwords(word: str) -> list[int]:
 class Model:
     """``subword_logits``: how much each bucket speaks for the label; ``constant``: what no word says."""
 
-    subword_logits: np.ndarray
+    subword_logits: array
     constant: float
 
     def text(self, text: str, known: dict[str, float]) -> float:
@@ -72,7 +73,8 @@ class Model:
         for word, count in counts.items():
             share = known.get(word)
             if share is None:
-                share = known[word] = float(self.subword_logits[subwords(word.strip(AROUND_WORDS))].mean())
+                buckets = subwords(word.strip(AROUND_WORDS))
+                share = known[word] = sum(map(self.subword_logits.__getitem__, buckets)) / len(buckets)
             weight = log1p(count)
             total += weight * share
             weights += weight
@@ -107,7 +109,7 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
 
     ``weights`` says how many documents each text stands for."""
     if len(set(labels.tolist())) < 2:
-        return Model(np.zeros(BUCKETS, np.float32), -np.inf)
+        return Model(array("f", bytes(4 * BUCKETS)), -np.inf)
     random = np.random.default_rng(seed)
     text, bucket, weight = bags(texts)
     frequent = np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS
@@ -145,7 +147,7 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
     towards = values["layer"][:, 1] - values["layer"][:, 0]
     logits = np.zeros(BUCKETS, np.float32)
     logits[frequent] = towards @ values["vectors"]
-    return Model(logits, float(values["constant"][1] - values["constant"][0]))
+    return Model(array("f", logits.tobytes()), float(values["constant"][1] - values["constant"][0]))
 
 
 def held_out(doc_id: Column) -> Column:
