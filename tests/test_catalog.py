@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -92,14 +93,33 @@ def test_dense_ids_are_gapless(spark, data_root):
     assert [r["id"] for r in ids] == list(range(len(ids)))
 
 
-def test_similar_products_equal_brute_force(spark, small):
-    import math
+def _vectors_and_norms(spark, folder):
+    vec = {r["line_id"]: {e["term"]: e["tf"] for e in r["terms"]}
+           for r in jobs.current_products(spark, folder).collect() if r["terms"]}
+    return vec, {i: math.sqrt(sum(v * v for v in d.values())) for i, d in vec.items()}
 
-    from vetrina.plans.catalog import current_products, similar_products_top10
 
-    vec = {r["line_id"]: {e["term"]: e["tf"] for e in r["terms"]}
-           for r in current_products(spark, small).collect() if r["terms"]}
-    norm = {i: math.sqrt(sum(v * v for v in d.values())) for i, d in vec.items()}
+def test_near_duplicates_equal_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    vec, norm = _vectors_and_norms(spark, folder)
+    postings_of = defaultdict(list)
+    for i, d in vec.items():
+        for t, tf in d.items():
+            postings_of[t].append((i, tf))
+    want = {}
+    for i, d in vec.items():
+        dots = defaultdict(int)
+        for t, tf in d.items():
+            for j, other in postings_of[t]:
+                if j > i:
+                    dots[j] += tf * other
+        want |= {(i, j): round(dot / norm[i] / norm[j], 6) for j, dot in dots.items() if dot / norm[i] / norm[j] >= 0.9 + 1e-9}
+    got = {(r["line_id_a"], r["line_id_b"]): round(r["cos_sim"], 6) for r in jobs.near_duplicate_products(spark, folder).collect()}
+    assert want and {pair: s for pair, s in got.items() if s > 0.9} == {pair: s for pair, s in want.items() if s > 0.9}
+
+
+def test_similar_products_equal_brute_force(spark, small):
+    vec, norm = _vectors_and_norms(spark, small)
     want = {}
     for i, d in vec.items():
         scores = []
@@ -111,5 +131,5 @@ def test_similar_products_equal_brute_force(spark, small):
         for rank, (s, j) in enumerate(scores[:10], 1):
             want[(i, rank)] = (j, s)
     got = {(r["line_id"], r["rank"]): (r["neighbour_line_id"], round(r["cos_sim"], 6))
-           for r in similar_products_top10(spark, small).collect()}
+           for r in jobs.similar_products_top10(spark, small).collect()}
     assert got == want

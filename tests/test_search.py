@@ -1,4 +1,5 @@
 import math
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from vetrina.operators.search import collect_query_vector, rank_all, score_singl
 from vetrina.operators.sql_functions import analyse_text
 from vetrina.plans.catalog import load_catalog_tsv
 from vetrina.plans.common import stop_words
+from vetrina.plans.queries import batch_search
 from vetrina.plans.search import search_catalog, search_catalog_top20
 from vetrina.sources.catalog_tsv import append_catalog_tsv
 from vetrina.sources.tables import read_table
@@ -74,6 +76,15 @@ def test_search_equals_full_scan(spark, small):
         assert got == _brute_force(spark, small, q), q
 
 
+def test_batch_search_equals_full_scan(spark, small):
+    texts = {r["query_id"]: r["query_text"] for r in read_table(spark, small, "search_queries").orderBy("query_id").collect()}
+    got = defaultdict(list)
+    for r in batch_search(spark, small).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["rank"], r["id"], round(r["cos_sim"], 9)))
+    for i in list(texts)[:8]:
+        assert got[i] == _brute_force(spark, small, texts[i])[:20], texts[i]
+
+
 def test_top20_is_prefix_of_full_ranking(spark, small):
     full = search_catalog(spark, small).where(F.col("rank") <= 20).orderBy("rank").collect()
     top = search_catalog_top20(spark, small).orderBy("rank").collect()

@@ -1,93 +1,49 @@
-"""Approximate near-duplicate pairs by cosine, with random-hyperplane LSH (SimHash).
+"""Near-duplicate pairs by cosine, found exactly with a prefix filter.
 
 1. Products with exactly the same vector are collapsed to one representative; their mutual
-   pairs (cosine 1) come straight from that grouping, without any bucket join.
-2. Each distinct vector gets a signature of ``bands * rows`` bits: bit j is the sign of
-   sum(tf * r_j(term)), where r_j(term) is +1 or -1 from a hash of the term.  Two vectors with
-   angle theta agree on a bit with probability 1 - theta / pi (Charikar, 2002).
-3. Vectors sharing all ``rows`` bits of any band become candidates; every candidate's exact
-   cosine is computed and pairs below ``threshold`` are dropped.
-4. Representative pairs expand back to product pairs.
-
-With 40 bands of 16 bits, a pair at cosine 0.9 becomes a candidate with probability above
-0.96, while a pair at cosine 0.5 does so with probability about 0.06, so buckets stay small.
+   pairs (cosine 1) come straight from that grouping.
+2. The terms of each distinct vector are put in one order for all, the rarest in the catalogue
+   first.  A vector's prefix ends where the terms after it are too light to reach the threshold
+   on their own.  Two vectors that reach it share a term of both prefixes: otherwise all that
+   they share would lie after the prefix that ends first.
+3. Vectors that share a prefix term are compared exactly.
+
+At 0.9 a prefix holds about a fifth of a vector's squared weight, in its rarest terms, so the
+groups stay small however large the catalogue and however frequent its common terms are.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vetrina.functions.vectors import cosine
-from vetrina.session import materialise, ship_package
-
-BANDS = 40
-ROWS = 16
-SIGNATURE_SCHEMA = "rep bigint, band int, bucket bigint"
-
-
-def _term_bits(terms: list[str], n_bits: int) -> np.ndarray:
-    """A (terms x n_bits) matrix of +1/-1 drawn from seeded 64-bit hashes of each term."""
-    import xxhash
-
-    words = (n_bits + 63) // 64
-    out = np.empty((len(terms), words * 64), dtype=np.int8)
-    for i, term in enumerate(terms):
-        data = term.encode("utf-8")
-        for w in range(words):
-            h = xxhash.xxh64_intdigest(data, seed=w)
-            bits = (h >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
-            out[i, w * 64:(w + 1) * 64] = bits.astype(np.int8) * 2 - 1
-    return out[:, :n_bits]
-
-
-def signatures(vectors: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(rep, band, bucket) for each distinct vector (rep, terms): one row per band."""
-    ship_package(vectors.sparkSession)
-    n_bits = bands * rows
+from vetrina.functions.vectors import cosine, norm_sq
+from vetrina.session import materialise
 
-    def sign(batches):
-        weights = (1 << np.arange(rows, dtype=np.int64))
-        cache: dict[str, np.ndarray] = {}
-        for batch in batches:
-            reps, band_ids, buckets = [], [], []
-            for rep, terms in zip(batch["rep"], batch["terms"]):
-                names = [t["term"] for t in terms]
-                tf = np.array([t["tf"] for t in terms], dtype=np.float64)
-                missing = [n for n in names if n not in cache]
-                if missing:
-                    for n, row in zip(missing, _term_bits(missing, n_bits)):
-                        cache[n] = row
-                total = tf @ np.stack([cache[n] for n in names])
-                bits = (total > 0).astype(np.int64).reshape(bands, rows)
-                keys = bits @ weights
-                reps.extend([rep] * bands)
-                band_ids.extend(range(bands))
-                buckets.extend(keys.tolist())
-            yield pd.DataFrame({"rep": pd.Series(reps, dtype="int64"), "band": pd.Series(band_ids, dtype="int32"),
-                                "bucket": pd.Series(buckets, dtype="int64")})
 
-    return vectors.select("rep", "terms").mapInPandas(sign, SIGNATURE_SCHEMA)
+def prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(rep, term) for the prefix terms of each distinct vector (rep, terms)."""
+    terms = vectors.select("rep", norm_sq("terms").alias("norm_sq"), F.inline("terms"))
+    frequency = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    from_here = Window.partitionBy("rep").orderBy("df", "term").rowsBetween(0, Window.unboundedFollowing)
+    weight = F.sum(F.col("tf") * F.col("tf")).over(from_here)
+    return (terms.join(frequency, "term").withColumn("_weight", weight)
+            .where(F.col("_weight") >= F.col("norm_sq") * F.lit(threshold * threshold - 1e-9)).select("rep", "term"))
 
 
-def near_duplicate_pairs(vectors: DataFrame, key: str = "line_id", threshold: float = 0.9,
-                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs (a < b) of documents whose cosine is at least ``threshold``, found approximately.
+def near_duplicate_pairs(vectors: DataFrame, key: str = "line_id", threshold: float = 0.9) -> DataFrame:
+    """All pairs (a < b) of documents whose cosine is at least ``threshold``.
 
-    ``vectors`` has ``key``, ``terms`` and ``norm_sq``; empty vectors pair with nothing.
+    ``vectors`` has ``key`` and ``terms``; empty vectors pair with nothing.
     """
     docs = vectors.where(F.size("terms") > 0).select(key, F.array_sort("terms").alias("sig"))
     reps = docs.groupBy("sig").agg(F.min(key).alias("rep"))
     members = materialise(docs.join(reps, "sig").select(key, "rep"), "near_duplicate_members")
     distinct = materialise(reps.select("rep", F.col("sig").alias("terms")), "near_duplicate_reps")
 
-    sig = materialise(signatures(distinct, bands, rows), "near_duplicate_signatures")
-    a, b = sig.alias("a"), sig.alias("b")
-    candidates = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                        & (F.col("a.rep") < F.col("b.rep"))) \
-        .select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb")).distinct()
+    prefix = materialise(prefixes(distinct, threshold), "near_duplicate_prefixes")
+    candidates = prefix.withColumnRenamed("rep", "ra").join(prefix.withColumnRenamed("rep", "rb"), "term") \
+        .where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
     ta = distinct.select(F.col("rep").alias("ra"), F.col("terms").alias("qa"))
     tb = distinct.select(F.col("rep").alias("rb"), F.col("terms").alias("qb"))
     scored = candidates.join(ta, "ra").join(tb, "rb").select("ra", "rb", cosine("qa", "qb").alias("cos_sim"))

@@ -6,7 +6,7 @@ Queries are grouped by their analysed vector first, so each distinct search is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vetrina.operators.analysis import term_vectors
@@ -71,10 +71,28 @@ def score_candidates_all(spark: SparkSession, folder: str) -> DataFrame:
     return scored.join(members, "gid").select("query_id", "id", "dot", "cos_sim")
 
 
+def best_products(vectors: DataFrame, qterms: DataFrame, query_col: str, k: int) -> DataFrame:
+    """The ``k`` best products (``id``) of every query, each distinct product vector scored once.
+
+    Products with equal vectors score alike, so the best ``k`` lie in the ``k`` vectors that are
+    best by score and smallest id, and among the first ``k`` products of each.
+    """
+    same = Window.partitionBy("terms")
+    kept = vectors.where(F.col("n_terms") > 0).select("id", "norm_sq", F.array_sort("terms").alias("terms")) \
+        .withColumn("_place", F.row_number().over(same.orderBy("id"))).where(F.col("_place") <= k)
+    kept = store(kept.withColumn("rep", F.min("id").over(same)), "products_by_vector")
+    distinct = kept.where(F.col("id") == F.col("rep"))
+    top = top_k_per_query(score_candidates(postings(distinct), qterms, query_col), query_col, k)
+    entries = top.select(query_col, F.col("id").alias("rep"), "cos_sim").join(kept.select("rep", "id"), "rep")
+    return top_k_per_query(entries, query_col, k).select(query_col, "rank", "id", "cos_sim")
+
+
 def batch_search(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The ``k`` best products of every logged query, scored once per distinct vector."""
-    _, members, scored = _group_scores(spark, folder)
-    top = top_k_per_query(scored, "gid", k)
+    """The ``k`` best products of every logged query, scored once per distinct pair of vectors."""
+    stops = stop_words(spark, folder)
+    groups, members = _groups(store(_query_vectors(spark, folder, stops), "query_vectors"))
+    gterms = query_terms(groups.select("gid", "norm_sq", F.col("sig").alias("terms")), "gid")
+    top = best_products(product_vectors(catalog(spark, folder), stops), gterms, "gid", k)
     return top.join(members, "gid").select("query_id", F.col("rank").cast("int").alias("rank"), "id", "cos_sim")
 
 
