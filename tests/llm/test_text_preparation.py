@@ -128,6 +128,23 @@ def test_terms_that_only_occur_with_one_entity_are_masked(spark):
     assert all("[term]" in r["text"] and "[email]" in r["text"] and "zaphodine" not in r["text"] for r in masked)
 
 
+def test_terms_far_from_the_rare_addresses_of_one_domain_are_masked(spark):
+    # Made-up: each address occurs once, and the name stands 40 words before it.  A passage with an address is copied with small changes.
+    random = np.random.default_rng(3)
+    words = ["".join(random.choice(list("abcdefgh"), 6)) for _ in range(60)]
+
+    def prose() -> str:
+        return " ".join(random.choice(words, 40))
+
+    named = [f"{prose()} zaphodine {prose()} clerk{i}@firm.example {prose()}" for i in range(4)]
+    copied = f"{prose()} quillfeather {prose()} {prose()} 10.0.0.7".split(" ")
+    copies = [" ".join([*copied[:i], "changed", *copied[i + 1:]]) for i in range(0, 36, 3)]
+    docs = spark.createDataFrame(list(enumerate([*named, *copies, *(prose() for _ in range(300))])), "doc_id long, text string")
+    masked = [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert all(t.count("[term]") == 1 and "[email]" in t and "zaphodine" not in t for t in masked[:4])
+    assert all("quillfeather" in t and "[ip]" in t for t in masked[4:16])
+
+
 def test_lines_are_judged_first(spark, docs, no_docs):
     good = "\n".join(" ".join(WORDS[i:i + 20]) + "." for i in range(0, 100, 20))
     texts = [good, good + "\nHome | News | Shop | About", good.replace(" ", "!! "), "too short", None, " ".join(["same"] * 99)]

@@ -1,10 +1,14 @@
 """Finding and masking personal data, and the terms that give it away.
 
-Patterns find the protected entities: e-mail and IP addresses, card and phone numbers.  Terms
-near them are then judged by what the whole corpus says: a term whose documents are mostly those
-of one entity reveals that entity even where the entity itself is masked.  The measure is their
-pointwise mutual information, as a share of the information that the entity carries.  Terms at or
-above a threshold are masked as well.
+Patterns find the protected entities: e-mail and IP addresses, card and phone numbers.  All terms
+of the documents that hold them are then judged by what the whole corpus says: a term whose
+documents are mostly those of one entity reveals that entity even where the entity itself is
+masked.  The measure is their pointwise mutual information, as a share of the information that the
+entity carries.  Terms at or above a threshold are masked as well.
+
+Most entities are too rare to be judged alone, so each also counts for its origin: the domain of an
+e-mail address, the network of an IP address, the issuer of a card, the area of a phone number.  A
+term that only tells the kind of an entity reveals nothing, as the mask names the kind too.
 
 Null texts count as empty.  Equal texts get equal spans, extra columns are passed on, and an
 empty table gives an empty table.
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetrina.llm.tables import sized, text_key
+from vetrina.operators.clusters import connected_components
 from vetrina.session import materialise
 from vetrina.sources.tables import read_table
 
@@ -30,10 +35,15 @@ PATTERNS = {
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"\p{L}{3,}"
 
-#: Words on each side of an entity that are judged, and different contexts that a term needs.
-NEAR_WORDS = 5
+#: What the entities of one origin have in common.
+ORIGINS = {"email": "@.*", "ip": r"^[0-9]+\.[0-9]+\.[0-9]+\.", "card": "^(?:[0-9][ -]?){6}", "phone": r"^\+(?:[ ().-]*[0-9]){5}"}
+
+#: Different documents in which a term must occur with an entity.
 LEAST_CONTEXTS = 3
 
+#: Keys per document by which near copies are found.
+PASSAGES = 16
+
 #: The share of an entity's information from which on a term gives it away.
 DISCLOSURE = 0.8
 
@@ -85,29 +95,62 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
+def outside_addresses(text: Column) -> Column:
+    """A text without its e-mail addresses, the only entities that hold words."""
+    return F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " @ ")).otherwise(text)
+
+
+def protected(entities: Column) -> Column:
+    """What the terms of a document can give away: its entities and their origins."""
+    def origin(entity: Column) -> Column:
+        parts = [F.when(entity["kind"] == kind, F.regexp_extract(entity["value"], pattern, 0)) for kind, pattern in ORIGINS.items()]
+        return F.concat(entity["kind"], F.lit(" of "), F.regexp_replace(F.lower(F.coalesce(*parts)), "[ ()-]", ""))
+
+    return F.array_distinct(F.concat(F.transform(entities, lambda e: F.lower(e["value"])), F.transform(entities, origin)))
+
+
+def passages(words: Column) -> Column:
+    """Keys of a text's runs of three words, some of which are equal in texts that differ little."""
+    def smallest(runs: Column, seed: Column) -> Column:
+        return F.array_min(F.transform(runs, lambda run: F.xxhash64(run, seed)))
+
+    runs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.get(F.transform(F.array(runs), lambda found: F.transform(F.sequence(F.lit(1), F.lit(PASSAGES)), lambda seed: F.xxhash64(
+        seed, smallest(found, seed), smallest(found, -seed)))), F.lit(0))
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms that give an entity away, from ``docs`` with their ``entities``.
 
-    Copies of a passage are one context, however often they occur.
+    Copies and near copies of a document are one context, however many there are.
     """
-    entities = materialise(
-        docs.select("text", F.explode("entities").alias("entity"))
-        .select(F.col("entity.value").alias("entity"), F.concat(
-            F.slice(F.reverse(terms(F.substring("text", F.greatest(F.col("entity.start") - 99, F.lit(1)),
-                                                F.least(F.col("entity.start"), F.lit(100))))), 1, NEAR_WORDS),
-            F.slice(terms(F.substring("text", F.col("entity.end") + 1, F.lit(100))), 1, NEAR_WORDS)).alias("near"))
-        .groupBy("entity", "near").agg(F.count("*").alias("documents")), "entity_contexts")
-    together = (entities.select("entity", "documents", F.explode(F.array_distinct("near")).alias("term"))
-                .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("documents").alias("together"))
-                .where(F.col("contexts") >= LEAST_CONTEXTS))
-    near = materialise(together.join(entities.groupBy("entity").agg(F.sum("documents").alias("entity_count")), "entity"), "near_terms")
+    text = outside_addresses(F.coalesce("text", F.lit("")))
+    holding = materialise(
+        docs.where(F.size("entities") > 0).select(protected(F.col("entities")).alias("entities"), terms(text).alias("terms"))
+        .select("entities", F.array_distinct("terms").alias("terms"), passages(F.col("terms")).alias("passages"))
+        .withColumn("row", F.monotonically_increasing_id()), "terms_with_entities")
+    each = holding.select("row", F.explode("entities").alias("entity"))
+    entities = materialise(each.groupBy("entity").agg(F.count("*").alias("entity_count")).where(
+        F.col("entity_count") >= LEAST_CONTEXTS), "entity_counts")
+    each = materialise(each.join(sized(entities.select("entity")), "entity"), "repeated_entities")
+    rows = each.select("row").distinct()
+    same = holding.join(rows, "row", "left_semi").select("row", F.explode("passages").alias("key"))
+    contexts = materialise(connected_components(rows, same, "row").select("row", F.col("cluster_id").alias("context")), "contexts")
+
+    shared_terms = materialise(
+        each.join(sized(contexts), "row").join(holding.select("row", "terms"), "row")
+        .select("entity", "context", F.explode("terms").alias("term"))
+        .groupBy("entity", "term", "context").agg(F.count("*").alias("documents"))
+        .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("documents").alias("together"))
+        .where(F.col("contexts") >= LEAST_CONTEXTS).join(sized(entities), "entity"), "shared_terms")
+    candidates = materialise(shared_terms.select("term").distinct(), "candidate_terms")
     used = materialise(
-        docs.select(F.explode(F.array_distinct(terms(F.coalesce("text", F.lit(""))))).alias("term"))
-        .join(sized(near.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_count")), "term_counts")
+        docs.select(F.explode(F.array_distinct(terms(text))).alias("term"))
+        .join(sized(candidates), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_count")), "term_counts")
     log_all = F.log(F.lit(float(max(docs.count(), 2))))
     shared = F.log("together") + log_all - F.log("term_count") - F.log("entity_count")
     told = shared / F.greatest(log_all - F.log("entity_count"), F.lit(1e-9))
-    return materialise(near.join(used, "term").where(told >= DISCLOSURE).select("term").distinct(), "disclosing_terms")
+    return materialise(shared_terms.join(used, "term").where(told >= DISCLOSURE).select("term").distinct(), "disclosing_terms")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
