@@ -77,6 +77,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text("") == "" and main_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_of_unmarked_parts_is_chosen_by_density():
+    links = "<div><ul>" + "".join(f"<li><a href=/{i}>Entry {i}</a></li>" for i in range(12)) + "</ul></div>"
+    first, second = (f"<div><h2>{title}</h2>" + f"<p>{PROSE}</p>" * 3 + "</div>" for title in ("One", "Two"))
+    page = f"<html><body><div>{links}</div><div>{first}<div>{links}</div>{second}</div><div>Accept this</div></body></html>"
+    assert main_text.main_text(page).split("\n\n") == ["One", PROSE, PROSE, PROSE, "Two", PROSE, PROSE, PROSE]
+    marked = f"<body><main>{links}{first}</main>{second}</body>"
+    assert main_text.main_text(marked).split("\n\n") == ["One", PROSE, PROSE, PROSE]
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     # Made-up pages: copies, an empty and a null page, a repeated row, and a payload that looks like a record's end.
     pages = [(1, "u", "a"), (2, "u v", "a"), (3, None, None), (4, "w", ""), (5, "x", "b\r\n\r\nWARC/1.1\r\n\r\n"), (2, "u v", "a")]

@@ -2,10 +2,11 @@
 
 Every element gets a density: its characters per tag, lowered where much of its text is links.
 The densities of an element's children are summed, and the element with the largest sum holds
-the article.  The lowest density on the path from there up to the body is the threshold: every
-other part of the page that is not less dense, and that holds the largest sum below it, belongs
-to the article too.  Elements that are never article text (menus, forms, notices and the like)
-are left out before the densities are computed.
+the article.  The lowest density on the path from there up to the body is the threshold: in every
+other part of the page that is not less dense, the element with the largest sum belongs to the
+article too.  Where the author marked the article that holds such an element, all of it is taken,
+and nothing outside marked articles.  Lists of links inside are dropped.  Elements that are never
+article text (menus, forms, notices and the like) are left out before the densities are computed.
 
 Null and empty pages give an empty text.  Repeated rows give equal rows, extra columns are not
 used, and an empty table gives an empty table.
@@ -43,6 +44,9 @@ BLOCKS = frozenset("""
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
+#: So many links, with more than this share of a block's text, make it a list of links.
+LINK_LIST, LINK_SHARE = 3, 0.8
+
 #: Words in class, id or role that mark parts around an article.
 AROUND = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"
@@ -52,7 +56,7 @@ AROUND = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "content", "skipped", "chars", "links", "tags", "link_tags", "density", "total", "densest", "marked")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
@@ -113,39 +117,63 @@ def kept_elements(root: Element) -> list[Element]:
 
 
 def measure(elements: list[Element]) -> None:
-    """Set each element's composite text density, and the sum of its children's densities."""
+    """Set each element's composite text density, the sum of the densities of its children and of
+    its own text, and the element below it with the largest sum."""
     for element in reversed(elements):
         inner = [c for c in element.content if not isinstance(c, str)]
-        own = sum(len(c) - c.count(" ") for c in element.content if isinstance(c, str))
-        element.chars = own + sum(c.chars for c in inner)
+        element.chars = own_chars(element) + sum(c.chars for c in inner)
         element.tags = len(inner) + sum(c.tags for c in inner)
         element.links = element.chars if element.tag == "a" else sum(c.links for c in inner)
         element.link_tags = sum(c.link_tags + (c.tag == "a") for c in inner)
     page = elements[0]
     share = page.links / max(page.chars, 1)
+
+    def density(chars: int, tags: int, links: int, link_tags: int) -> float:
+        weight = math.log(math.e + max(links, 1) * chars / max(chars - links, 1) + share * chars)
+        ratio = chars * max(tags, 1) / (max(links, 1) * max(link_tags, 1))
+        return chars / max(tags, 1) * max(math.log(ratio) / math.log(weight + 1), 0) if chars else 0.0
+
     for element in reversed(elements):
-        chars, links, tags = element.chars, max(element.links, 1), max(element.tags, 1)
-        weight = math.log(math.e + links * chars / max(chars - element.links, 1) + share * chars)
-        ratio = chars * tags / (links * max(element.link_tags, 1))
-        element.density = chars / tags * max(math.log(ratio) / math.log(weight + 1), 0) if chars else 0.0
-        element.total = sum(c.density for c in element.content if not isinstance(c, str))
-
-
-def article(elements: list[Element]) -> Element:
-    """The element that holds the article.
-
-    From the element with the largest density sum, go up while the parent is as dense as the
-    threshold of the path to the body, or belongs to the same marked article.
-    """
-    best = max(elements, key=lambda e: e.total)
-    path = [best]
-    while path[-1].parent:
+        inner = [c for c in element.content if not isinstance(c, str)]
+        own = 0 if element.tag == "a" else own_chars(element)
+        element.density = density(element.chars, element.tags, element.links, element.link_tags)
+        element.total = sum(c.density for c in inner) + (density(own, 1, 0, 0) if own else 0)
+        element.densest = max([element, *(c.densest for c in inner)], key=lambda e: e.total)
+
+
+def own_chars(element: Element) -> int:
+    return sum(len(c) - c.count(" ") for c in element.content if isinstance(c, str))
+
+
+def articles(elements: list[Element]) -> list[Element]:
+    """The elements that hold the article, in page order and none inside another."""
+    page = elements[0]
+    for element in elements:
+        element.marked = element if element.tag in ("article", "main") else element.parent and element.parent.marked
+    path = [page.densest]
+    while path[-1].tag != "body" and path[-1].parent and path[-1].parent is not page:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    marked = [i for i, e in enumerate(path) if e.tag in ("article", "main")]
-    dense = [i for i, e in enumerate(path) if e.density >= threshold and all(
-        isinstance(c, str) or c in path or c.density >= threshold or not c.chars for c in e.content)]
-    return path[max(marked or dense or [0])]
+    held = {page.densest.marked or page.densest}
+    dense = [c for c in (path[-1].parent or page).content if not isinstance(c, str)]
+    for element in dense:
+        if element.chars and element.density >= threshold:
+            if element.densest.marked or not page.densest.marked:
+                held.add(element.densest.marked or element.densest)
+            dense += [c for c in element.content if not isinstance(c, str)]
+    found, waiting = [], [page]
+    while waiting:
+        element = waiting.pop()
+        if element in held:
+            found.append(element)
+        else:
+            waiting += [c for c in reversed(element.content) if not isinstance(c, str)]
+    return found
+
+
+def lists_links(element: Element) -> bool:
+    """Whether an element is a block of several links with little other text."""
+    return element.tag in BLOCKS and element.link_tags >= LINK_LIST and element.links > LINK_SHARE * element.chars
 
 
 def blocks(element: Element) -> list[str]:
@@ -163,7 +191,7 @@ def blocks(element: Element) -> list[str]:
             found[-1].append(part)
         elif part.tag == "br":
             found[-1].append(" ")
-        else:
+        elif not lists_links(part):
             if part.tag in BLOCKS:
                 found.append([])
             open_parts.append((part, iter(part.content)))
@@ -178,7 +206,7 @@ def main_text(html: str) -> str:
     tree.close()
     elements = kept_elements(tree.root)
     measure(elements)
-    return "\n\n".join(blocks(article(elements)))
+    return "\n\n".join(text for element in articles(elements) for text in blocks(element))
 
 
 def extracted(html: Column) -> Column:
