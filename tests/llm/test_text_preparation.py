@@ -86,6 +86,14 @@ def test_main_text_of_unmarked_parts_is_chosen_by_density():
     assert main_text.main_text(marked).split("\n\n") == ["One", PROSE, PROSE, PROSE]
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div id=menu-open", "form"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_wrappers_of_the_article_are_not_left_out(wrapper, holder):
+    page = (f"<body><{wrapper}><{holder}><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></{holder}><div class=sidebar><p>Aside</p></div>"
+            f"</{wrapper.split()[0]}><div class=no-menu>Other</div></body>")
+    assert main_text.main_text(page).split("\n\n") == ["Title", PROSE, PROSE]
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     # Made-up pages: copies, an empty and a null page, a repeated row, and a payload that looks like a record's end.
     pages = [(1, "u", "a"), (2, "u v", "a"), (3, None, None), (4, "w", ""), (5, "x", "b\r\n\r\nWARC/1.1\r\n\r\n"), (2, "u v", "a")]

@@ -5,8 +5,9 @@ The densities of an element's children are summed, and the element with the larg
 the article.  The lowest density on the path from there up to the body is the threshold: in every
 other part of the page that is not less dense, the element with the largest sum belongs to the
 article too.  Where the author marked the article that holds such an element, all of it is taken,
-and nothing outside marked articles.  Lists of links inside are dropped.  Elements that are never
-article text (menus, forms, notices and the like) are left out before the densities are computed.
+and nothing outside marked articles.  Lists of links inside are dropped.  Elements that
+are never article text (menus, forms, notices and the like) are left out before the densities are
+computed, unless the page's marked articles or most of its text lie in them.
 
 Null and empty pages give an empty text.  Repeated rows give equal rows, extra columns are not
 used, and an empty table gives an empty table.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,8 +32,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 #: Elements that never hold article text.
 LEFT_OUT = frozenset("""
-    aside button canvas datalist dialog footer form head header iframe menu nav noscript object
-    option script select style svg template textarea title video audio math""".split())
+    aside button canvas datalist dialog footer head header iframe menu nav noscript object option
+    script select style svg template textarea title video audio math""".split())
 
 #: Elements that stand on lines of their own.
 BLOCKS = frozenset("""
@@ -56,7 +57,8 @@ AROUND = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "chars", "links", "tags", "link_tags", "density", "total", "densest", "marked")
+    __slots__ = ("tag", "parent", "content", "skipped", "prose", "marks", "chars", "links", "tags", "link_tags",
+                 "density", "total", "densest", "marked")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
@@ -81,7 +83,7 @@ class PageTree(HTMLParser):
         marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         around = hidden or bool(marks) and tag not in ("html", "body", "article", "main") and AROUND.search(marks)
-        child = Element(tag, self.at, tag in LEFT_OUT or bool(around))
+        child = Element(tag, self.at, tag == "form" or bool(around))
         self.at.content.append(child)
         self.at = child
 
@@ -107,15 +109,28 @@ class PageTree(HTMLParser):
         self.at.content.append(data)
 
 
-def kept_elements(root: Element) -> list[Element]:
-    """All elements that can hold article text, parents before their children."""
+def below(root: Element, keep: Callable[[Element], bool]) -> list[Element]:
+    """``root`` and all elements below it, parents before their children, without those not to ``keep``."""
     kept = [root]
     for element in kept:
-        element.content = [c for c in element.content if isinstance(c, str) or not c.skipped]
+        element.content = [c for c in element.content if isinstance(c, str) or keep(c)]
         kept += [c for c in element.content if not isinstance(c, str)]
     return kept
 
 
+def kept_elements(root: Element) -> list[Element]:
+    """All elements that can hold article text, parents before their children.
+
+    A class such as ``has-sidebar`` or a form may enclose the whole article, so an element with all
+    marked articles of the page, or with most of its text outside links, is never left out.
+    """
+    for element in reversed(below(root, lambda e: e.tag not in LEFT_OUT)):
+        inner = [c for c in element.content if not isinstance(c, str)]
+        element.prose = 0 if element.tag == "a" else own_chars(element) + sum(c.prose for c in inner)
+        element.marks = (element.tag in ("article", "main")) + sum(c.marks for c in inner)
+    return below(root, lambda e: not e.skipped or 0 < e.marks == root.marks or 2 * e.prose > root.prose)
+
+
 def measure(elements: list[Element]) -> None:
     """Set each element's composite text density, the sum of the densities of its children and of
     its own text, and the element below it with the largest sum."""
@@ -150,15 +165,19 @@ def articles(elements: list[Element]) -> list[Element]:
     page = elements[0]
     for element in elements:
         element.marked = element if element.tag in ("article", "main") else element.parent and element.parent.marked
-    path = [page.densest]
+        element.skipped = element.skipped or bool(element.parent and element.parent.skipped)
+    best = page.densest
+    if best.marks and not best.marked:  # a short article beside other text: the author's mark is more exact
+        best = max((e for e in elements if e.marked and e.chars and not e.skipped), key=lambda e: e.total, default=best)
+    path = [best]
     while path[-1].tag != "body" and path[-1].parent and path[-1].parent is not page:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    held = {page.densest.marked or page.densest}
+    held = {best.marked or best}
     dense = [c for c in (path[-1].parent or page).content if not isinstance(c, str)]
     for element in dense:
         if element.chars and element.density >= threshold:
-            if element.densest.marked or not page.densest.marked:
+            if element.densest.marked or not best.marked:
                 held.add(element.densest.marked or element.densest)
             dense += [c for c in element.content if not isinstance(c, str)]
     found, waiting = [], [page]
