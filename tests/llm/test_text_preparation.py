@@ -172,6 +172,14 @@ def test_lines_are_judged_first(spark, docs, no_docs):
     assert line_quality.clean_documents(no_docs).count() == 0
 
 
+def test_phrases_remove_only_lines_that_they_make_up(spark):
+    lines = [" ".join([*WORDS[:60], "read more", *WORDS[60:120]]), "Our blog in brief", "The catalog insert", "Copyright ©2020 by us", "Please read more", "read more, click here, sign up " * 9]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")
+    cleaned = {r["doc_id"]: r for r in line_quality.clean_documents(rows).collect()}
+    assert [cleaned[i]["cleaned_text"] for i in range(6)] == [*lines[:3], "", "", ""]
+    assert cleaned[0]["kept"]
+
+
 def test_unseen_spellings_are_scored_as_toxic(spark):
     # Made-up training texts: an insult among random words marks the label.
     random = np.random.default_rng(1)

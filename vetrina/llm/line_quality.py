@@ -1,7 +1,7 @@
 """Cleaning texts line by line, and rejecting those that lose too much.
 
-Each line is judged first, on its own: boilerplate phrases, rows of menu entries, and lines
-whose words are mostly followed by signs are removed.  A text is rejected if what is removed is
+Each line is judged first, on its own: lines that are short or full of boilerplate phrases, rows of
+menu entries, and lines whose words are mostly followed by signs are removed.  A text is rejected if what is removed is
 more than a set share of it, or if the whole text is too short or repeats itself too much.
 
 Null texts count as empty and are rejected.  Repeated texts get equal verdicts, extra columns are
@@ -25,6 +25,9 @@ BOILERPLATE = (
     "enable javascript", "lorem ipsum", "click here", "read more", "sign up", "log in", "subscribe to",
     "powered by", "copyright ©", "is licensed under", "licensed under cc", "released under the")
 
+#: A line with a phrase is removed if it has at most so many words, or if phrases are this share of it.
+SHORT_LINE, BOILERPLATE_SHARE = 20, 0.2
+
 #: So many of these signs between entries make a line a menu.
 MENU_SIGNS, MENU_ENDS = "|»›•", 3
 
@@ -46,12 +49,16 @@ def count_of(text: Column, signs: str) -> Column:
 def removed(line: Column) -> Column:
     """Whether a line fails a rule.  Lines without a word are kept: they only part paragraphs."""
     lowered = F.lower(line)
-    boilerplate = F.lit(False)
+    held = F.lit(False)
     for phrase in BOILERPLATE:
-        boilerplate = boilerplate | lowered.contains(phrase)
+        held = held | lowered.contains(phrase)
+    pattern = F.lit(r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?:(?<=©)|(?![\p{L}\p{N}]))")
+    phrases = F.regexp_extract_all(lowered, pattern, F.lit(0))
     signs = count_of(line, SIGNS)
     words = count_of(line, " ") + 1
-    return boilerplate | (count_of(line, MENU_SIGNS) >= MENU_ENDS) | (signs > words * SIGNS_PER_WORD)
+    boilerplate = (F.size(phrases) > 0) & (
+        (words <= SHORT_LINE) | (F.char_length(F.array_join(phrases, "")) >= BOILERPLATE_SHARE * F.char_length(line)))
+    return (held & boilerplate) | (count_of(line, MENU_SIGNS) >= MENU_ENDS) | (signs > words * SIGNS_PER_WORD)
 
 
 def repeated_words(hashes: str) -> Column:
