@@ -116,6 +116,14 @@ def test_similar_texts_are_one_class(spark, docs, no_docs):
     assert similar_texts.one_of_each_class(no_docs).count() == 0
 
 
+def test_texts_that_differ_in_case_or_blanks_are_links(spark):
+    near = PROSE.replace("wordc2 ", "changed ")
+    texts = [PROSE, PROSE.upper(), PROSE.replace(" ", "  "), PROSE, near, near.upper(), "Two words", "two  words", "alone"]
+    rows = similar_texts.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["links"] for r in rows} == dict(enumerate([4, 4, 4, 4, 4, 4, 1, 1, 0]))
+    assert len({r["class"] for r in rows}) == 3
+
+
 def test_benchmark_passages_are_found_whole(spark, docs, no_docs):
     items = [(1, " ".join(WORDS[5:17]).upper()), (2, "short text"), (3, None), (4, "nowhere " * 12)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

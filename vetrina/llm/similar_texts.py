@@ -10,8 +10,9 @@ target recall allows.
 Comparisons inside the groups use a short form of the hashes and a lower threshold.  What they connect is
 then compared exactly, shingle by shingle, which gives the classes and every text's links.
 
-Texts with equal shingles are one text in all this, however many copies there are.  Texts of
-fewer than five words are one shingle.  Null and wordless texts are linked to nothing, so each
+Texts with equal shingles are compared as one text, however many copies there are; if they differ in
+case or white space, each different one counts as a link.  Texts of fewer than five words are one
+shingle.  Null and wordless texts are linked to nothing, so each
 stays in a class of its own.  Extra columns are passed on, and an empty table gives an empty
 table.
 """
@@ -103,7 +104,7 @@ def smallest_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per text with words: a signature of its shingles, its smallest hashes and their last bytes."""
+    """Per text with words: signatures of its shingles and of itself, its smallest hashes and their last bytes."""
     shingler = Shingler()
     for batch in batches:
         rows = []
@@ -112,8 +113,9 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(shingles):
                 hashes = smallest_hashes(shingles)
                 signature = blake2b(shingles.tobytes(), digest_size=16).digest()
-                rows.append((row, signature, hashes.tobytes(), hashes.astype(np.uint8).tobytes()))
-        yield pd.DataFrame(rows, columns=["row", "signature", "hashes", "short"])
+                spelling = blake2b(text.encode(), digest_size=16).digest()
+                rows.append((row, signature, spelling, hashes.tobytes(), hashes.astype(np.uint8).tobytes()))
+        yield pd.DataFrame(rows, columns=["row", "signature", "spelling", "hashes", "short"])
 
 
 def continued(paths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +226,10 @@ def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if block.min() != block.max():
             linked &= block[:, None] != block
         first = components(len(rows), lambda one, others: linked[one, others])
-        yield pd.DataFrame({"row": rows, "key": keys_of(int(group["task"].iat[0]), first, rows), "links": linked.sum(1).astype(np.int64)})
+        more = group["spellings"].to_numpy() - 1
+        several = np.flatnonzero(more)
+        links = linked.sum(1).astype(np.int64) + (linked[:, several] * more[several]).sum(1)
+        yield pd.DataFrame({"row": rows, "key": keys_of(int(group["task"].iat[0]), first, rows), "links": links})
 
 
 def in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
@@ -245,9 +250,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = materialise(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
     sketches = materialise(docs.select("row", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        sketch, "row long, signature binary, hashes binary, short binary"), "sketches")
+        sketch, "row long, signature binary, spelling binary, hashes binary, short binary"), "sketches")
     texts = materialise(sketches.groupBy("signature").agg(
         F.min("row").alias("row"), F.first("hashes").alias("hashes"), F.first("short").alias("short")), "different_texts")
+    spelled = materialise(sketches.groupBy("signature", "spelling").agg(F.min("row").alias("row")).groupBy("signature").agg(
+        F.min("row").alias("row"), F.count("*").alias("spellings")).where("spellings > 1").select("row", "spellings"), "spellings")
 
     on_paths = texts.select("row", "hashes").mapInPandas(splitter(runs_needed()), "path long, row long")
     groups = []
@@ -266,11 +273,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     keys = materialise(candidates.mapInPandas(connect, "row long, key long"), "candidate_links")
     near = materialise(connected_components(keys.select("row").distinct(), keys, "row"), "candidate_classes")
 
-    held = docs.select("row", "text").join(sized(near), "row")
+    held = docs.select("row", "text").join(sized(near), "row").join(sized(spelled), "row", "left").fillna(1, "spellings")
     weight = near.join(docs.select("row", F.char_length("text").alias("chars")), "row").groupBy("cluster_id").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("parts"))
     weight = materialise(weight, "candidate_sizes")
-    compared = in_blocks(held.join(sized(weight), "cluster_id"), "cluster_id", F.col("parts")).select("task", "row", "block", "text")
+    compared = in_blocks(held.join(sized(weight), "cluster_id"), "cluster_id", F.col("parts")).select(
+        "task", "row", "block", "text", "spellings")
     exact = materialise(compared.mapInPandas(compare, "row long, key long, links long"), "links")
     links = exact.groupBy("row").agg(F.sum("links").alias("links"))
     classes = materialise(connected_components(links.select("row"), exact, "row").join(links, "row").select(
@@ -279,8 +287,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     copies = sketches.select("row", "signature").join(
         texts.select("signature", F.col("row").alias("first")), "signature").select("row", "first")
     found = materialise(
-        copies.join(classes.withColumnRenamed("row", "first"), "first", "left").select(
-            "row", F.coalesce("class", "first").alias("class"), F.coalesce("links", F.lit(0)).alias("links")), "text_classes")
+        copies.join(classes.withColumnRenamed("row", "first"), "first", "left")
+        .join(sized(spelled.withColumnRenamed("row", "first")), "first", "left").select(
+            "row", F.coalesce("class", "first").alias("class"),
+            (F.coalesce("links", F.lit(0)) + F.coalesce("spellings", F.lit(1)) - 1).alias("links")), "text_classes")
     return docs.join(found, "row", "left").withColumns({
         "class": F.coalesce("class", "row"), "links": F.coalesce("links", F.lit(0).cast("bigint"))})
 
