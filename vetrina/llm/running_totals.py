@@ -23,16 +23,17 @@ def stretch(place: Column, rows: int) -> Column:
 def running_totals(table: DataFrame, group: str, stretches: Column, order: list[Column], values: dict[str, Column]) -> DataFrame:
     """``table`` with the sum of each of ``values`` over the earlier rows of the same ``group``.
 
-    ``stretches`` must never fall along ``order``; ``group`` and it must not be null.  Columns that start with ``part_`` are reserved.
+    ``stretches`` must never fall along ``order``; ``group`` and it must not be null.  ``stretch_number`` and names that start
+    with ``part_`` are reserved.
     """
-    rows = table.withColumn("part_number", stretches).withColumns({f"part_{name}": value for name, value in values.items()})
-    earlier = Window.partitionBy(group).orderBy("part_number").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(group, "part_number").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = table.withColumn("stretch_number", stretches).withColumns({f"part_{name}": value for name, value in values.items()})
+    earlier = Window.partitionBy(group).orderBy("stretch_number").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, "stretch_number").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     def before(column: str, window) -> Column:
         return F.coalesce(F.sum(column).over(window), F.lit(0))
 
-    parts = rows.groupBy(group, "part_number").agg(*(F.sum(f"part_{name}").alias(f"part_{name}") for name in values))
-    parts = parts.select(group, "part_number", *(before(f"part_{name}", earlier).alias(f"part_before_{name}") for name in values))
-    placed = rows.withColumns({f"part_{name}": before(f"part_{name}", inside) for name in values}).join(parts, [group, "part_number"])
+    parts = rows.groupBy(group, "stretch_number").agg(*(F.sum(f"part_{name}").alias(f"part_{name}") for name in values))
+    parts = parts.select(group, "stretch_number", *(before(f"part_{name}", earlier).alias(f"part_before_{name}") for name in values))
+    placed = rows.withColumns({f"part_{name}": before(f"part_{name}", inside) for name in values}).join(parts, [group, "stretch_number"])
     return placed.select(*table.columns, *((F.col(f"part_{name}") + F.col(f"part_before_{name}")).alias(name) for name in values))
