@@ -37,7 +37,7 @@ def test_panel_totals_accept_seven_days_and_latest_version(spark, tmp_path):
     ]
     out = str(tmp_path / "out")
     _feed(spark, PANEL_SCHEMA, batches, str(tmp_path / "in"), out, jobs.panel_daily_totals_stream)
-    got = {(r["day"].isoformat(), r["total"], r["records"]) for r in spark.read.parquet(f"{out}/totals").collect()}
+    got = {(r["day"].isoformat(), r["total"], r["records"]) for r in jobs.daily_totals(spark, out).collect()}
     assert got == {("2020-04-01", 7.0, 2), ("2020-04-03", 1.0, 2)}
 
 
@@ -64,7 +64,7 @@ def test_hourly_volume_drops_rows_more_than_six_hours_late(spark, tmp_path):
     out = str(tmp_path / "out")
     _feed(spark, schema, batches, str(tmp_path / "in"), out, jobs.query_volume_hourly_stream)
     got = {(r["hour_start"].hour, r["queries"], r["distinct_texts"])
-           for r in spark.read.parquet(f"{out}/totals").collect()}
+           for r in jobs.hourly_volume(spark, out).collect()}
     assert got == {(10, 2, 1), (12, 2, 1), (7, 1, 1), (11, 1, 0)}
 
 

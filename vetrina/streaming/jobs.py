@@ -4,24 +4,20 @@ Every job takes a streaming DataFrame (a file stream of Parquet, or any other so
 folder on shared storage.  Stream progress lives in ``<folder>/_progress``; outputs are written
 per micro-batch into a ``batch_id=<n>`` partition with overwrite, so a batch replayed after a
 failure replaces its own earlier attempt: every input row contributes exactly once.  Tables that
-are updated in place (current versions, totals) are rewritten only in the partitions a batch
-touches, with dynamic partition overwrite.
+are updated in place (current versions, totals) are versioned: each batch makes one version, and a
+batch replayed after its version was stored is passed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, StringType, StructField,
-                               StructType)
 
 from vetrina.functions.dates import parse_ymd
-from vetrina.functions.text import normalise_query_text, utc_day, utc_hour_start
+from vetrina.functions.text import normalise_query_text, utc_hour_start
 from vetrina.operators import extraction as ex
 from vetrina.operators.analysis import term_vectors
 from vetrina.operators.index import postings
@@ -31,13 +27,8 @@ from vetrina.operators.search import query_terms, score_candidates, top_k_per_qu
 from vetrina.session import materialise as store
 from vetrina.session import ship_package
 from vetrina.sources.catalog_tsv import TSV_OPTIONS
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from vetrina.sources.folders import names_in
+from vetrina.sources.versioned import PARTS, VersionedTables, part_of, parts_in
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -50,25 +41,6 @@ def _overwrite_tsv(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").options(**TSV_OPTIONS).csv(target)
 
 
-def upsert_partitions(new_rows: DataFrame, table: str, partition_col: str, key_cols: list[str]) -> None:
-    """Replace, in the partitions that ``new_rows`` touch, the rows with the same keys.
-
-    The merged partitions are materialised before the overwrite, since they are read from
-    the table being written.
-    """
-    spark = new_rows.sparkSession
-    if _path_exists(spark, table):
-        touched = new_rows.select(partition_col).distinct()
-        stored = spark.read.parquet(table).join(touched, partition_col, "left_semi")
-        kept = stored.join(new_rows.select(*key_cols), key_cols, "left_anti")
-        merged = kept.unionByName(new_rows.select(*stored.columns))
-    else:
-        merged = new_rows
-    merged = store(merged, "merged_partitions")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(table)
-
-
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], folder: str,
           available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Run ``handler`` on every micro-batch, saving progress under ``folder/_progress``."""
@@ -144,37 +116,39 @@ def query_answers_stream(queries: DataFrame, index_postings: str, stop_words: li
 # Panel -> current versions
 # --------------------------------------------------------------------------------------------
 
-def panel_revisions_stream(panel: DataFrame, folder: str, buckets: int = 16, **kw) -> StreamingQuery:
-    """Merge arriving panel rows into ``folder/current``: one row per Id, the latest load
-    winning, with the set of load times seen.  Only the Id buckets a batch touches are rewritten."""
-    table = f"{folder}/current"
+RECORD_SCHEMA = ("Id bigint, County string, Province_State string, Country_Region string, Population bigint, Weight double, "
+                 "Date string, Target string, TargetValue double, Loaded_At timestamp, loads array<timestamp>")
+
+
+def panel_tables(spark: SparkSession, folder: str) -> VersionedTables:
+    return VersionedTables(spark, f"{folder}/panel", {"current": RECORD_SCHEMA})
+
+
+def panel_revisions_stream(panel: DataFrame, folder: str, parts: int = PARTS, **kw) -> StreamingQuery:
+    """Merge arriving panel rows into a stored table: one row per Id, the latest load winning, with
+    the set of load times seen.  Only the parts that a batch touches are written anew, and readers
+    see the batch as a whole or not at all."""
+    def latest(rows: DataFrame, loads: Column) -> DataFrame:
+        last = F.max_by(F.struct(*[c for c in PANEL_COLUMNS if c != "Id"]), F.col("Loaded_At"))
+        return rows.groupBy("Id").agg(last.alias("_r"), loads.alias("loads")).select("Id", "_r.*", "loads")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = F.max_by(F.struct(*PANEL_COLUMNS), F.col("Loaded_At"))
-        fresh = batch.groupBy("Id").agg(latest.alias("_r"), F.collect_set("Loaded_At").alias("loads"))
-        fresh = fresh.select(*[F.col(f"_r.{c}").alias(c) for c in PANEL_COLUMNS], "loads") \
-            .withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
-        spark = batch.sparkSession
-        if _path_exists(spark, table):
-            touched = fresh.select("bucket").distinct()
-            stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-            both = stored.unionByName(fresh)
-        else:
-            both = fresh
-        merged = both.groupBy("Id", "bucket").agg(
-            F.max_by(F.struct(*[c for c in PANEL_COLUMNS if c != "Id"]), F.col("Loaded_At")).alias("_r"),
-            F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"))
-        merged = merged.select("Id", *[F.col(f"_r.{c}").alias(c) for c in PANEL_COLUMNS if c != "Id"], "loads",
-                               "bucket")
-        merged = store(merged, "merged_buckets")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+        tables = panel_tables(batch.sparkSession, folder)
+        if tables.version() > batch_id:
+            return
+        fresh = store(latest(batch, F.collect_set("Loaded_At")).withColumn("part", part_of("Id", parts)), "arrived_records")
+        touched = parts_in(fresh)
+        both = tables.read("current", touched).unionByName(fresh.drop("part"))
+        merged = latest(both, F.array_distinct(F.flatten(F.collect_list("loads"))))
+        tables.change(batch_id + 1, {"current": (merged.withColumn("part", part_of("Id", parts)), touched)})
 
     return start(panel, handle, folder, **kw)
 
 
 def current_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The merged current table, with ``versions`` = number of distinct load times."""
-    return spark.read.parquet(f"{folder}/current").select(*PANEL_COLUMNS, F.size("loads").cast("bigint").alias("versions"))
+    return panel_tables(spark, folder).read("current").select(
+        *PANEL_COLUMNS, F.size("loads").cast("bigint").alias("versions"))
 
 
 # --------------------------------------------------------------------------------------------
@@ -182,109 +156,129 @@ def current_panel(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 _TOTALS_KEY = ["Country_Region", "Target", "day"]
-_TOTALS_OUT = StructType([StructField("Country_Region", StringType()), StructField("Target", StringType()),
-                          StructField("day", DateType()), StructField("total", DoubleType()),
-                          StructField("records", LongType())])
-_TOTALS_STATE = StructType([StructField("ids", ArrayType(LongType())), StructField("loads", ArrayType(LongType())),
-                            StructField("values", ArrayType(DoubleType()))])
-_DAY_MS = 86_400_000
-
-
-def _totals_update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (country, measure, day): keep the latest accepted version of each Id, emit the total."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    versions: dict = {}
-    if state.exists:
-        ids, loads, values = state.get
-        versions = {i: (ld, v) for i, ld, v in zip(ids, loads, values)}
-    for frame in frames:
-        for i, ld, v in zip(frame["Id"], frame["load_us"], frame["TargetValue"]):
-            i, ld = int(i), int(ld)
-            v = None if pd.isna(v) else float(v)
-            old = versions.get(i)
-            if old is None or ld > old[0]:
-                versions[i] = (ld, v)
-    ids = list(versions)
-    state.update(([int(i) for i in ids], [versions[i][0] for i in ids], [versions[i][1] for i in ids]))
-    country, target, day = key
-    bound_ms = (pd.Timestamp(day) - pd.Timestamp("1970-01-01")).days * _DAY_MS + 8 * _DAY_MS
-    state.setTimeoutTimestamp(bound_ms)
-    total = sum(v for _, v in versions.values() if v is not None)
-    yield pd.DataFrame({"Country_Region": [country], "Target": [target], "day": [day],
-                        "total": [float(total)], "records": [len(versions)]})
-
-
-def panel_daily_totals_stream(panel: DataFrame, folder: str, **kw) -> StreamingQuery:
-    """Per-country daily totals from the panel stream, accepting rows loaded before midnight UTC
-    of day + 8; per-group state is dropped once the stream's load time passes that bound."""
-    ship_package(panel.sparkSession)
-    day = parse_ymd("Date")
-    bound_us = (F.unix_date(day).cast("long") + F.lit(8)) * F.lit(86_400_000_000)
-    accepted = panel.withColumn("day", day).where(F.col("day").isNotNull() & (F.unix_micros("Loaded_At") < bound_us))
-    accepted = accepted.withColumn("load_us", F.unix_micros("Loaded_At")).withWatermark("Loaded_At", "1 hour")
-    totals = accepted.select(*_TOTALS_KEY, "Id", "load_us", "TargetValue", "Loaded_At").groupBy(*_TOTALS_KEY) \
-        .applyInPandasWithState(_totals_update, _TOTALS_OUT, _TOTALS_STATE, "update",
-                                GroupStateTimeout.EventTimeTimeout)
+_COUNTED = "Id bigint, Country_Region string, Target string, day date, TargetValue double, Loaded_At timestamp"
+_TOTALS_SCHEMAS = {"open": _COUNTED, "closed": _COUNTED, "clock": "Loaded_At timestamp",
+                   "totals": "Country_Region string, Target string, day date, total double, records bigint"}
+
+
+def totals_tables(spark: SparkSession, folder: str) -> VersionedTables:
+    """``totals``, and the records counted in them: ``open`` holds those of days that still take
+    new rows, ``closed`` those of earlier days, and ``clock`` the latest load time."""
+    return VersionedTables(spark, f"{folder}/daily_totals", _TOTALS_SCHEMAS)
+
+
+def _day_end(day: str) -> Column:
+    """Microseconds of the midnight (UTC) from which rows of a day come too late."""
+    return (F.unix_date(day).cast("long") + F.lit(8)) * F.lit(86_400_000_000)
+
+
+def _latest_record(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*_TOTALS_KEY, "TargetValue", "Loaded_At"), F.col("Loaded_At"))
+    return rows.groupBy("Id").agg(last.alias("_r")).select("Id", "_r.*")
 
+
+def panel_daily_totals_stream(panel: DataFrame, folder: str, parts: int = PARTS, **kw) -> StreamingQuery:
+    """Per-country daily totals from the panel stream, accepting rows loaded before midnight UTC of day + 8.
+
+    Each Id counts once, with its latest accepted row: a revision takes back what the record added
+    before, on whichever day that was.  A record leaves the state (``open``) once its day takes no
+    more rows.  It goes to an archive that is never written anew, only looked up, because a later row
+    may still move the record from there to an open day.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, f"{folder}/totals", "day", _TOTALS_KEY)
+        tables = totals_tables(batch.sparkSession, folder)
+        if tables.version() > batch_id:
+            return
+        clock = store(tables.read("clock").unionByName(batch.select("Loaded_At")).agg(F.max("Loaded_At").alias("Loaded_At")), "clock")
+        accepted = batch.withColumn("day", parse_ymd("Date")).where(
+            F.col("day").isNotNull() & (F.unix_micros("Loaded_At") < _day_end("day")))
+        fresh = store(_latest_record(accepted), "accepted_records")
+        state = tables.read("open")
+        known = _latest_record(state.unionByName(tables.read("closed")).join(fresh.select("Id"), "Id", "left_semi"))
+        known = known.select("Id", F.struct(*known.columns).alias("_known"))
+        newer = fresh.join(known, "Id", "left").where(
+            F.col("_known").isNull() | (F.col("Loaded_At") > F.col("_known.Loaded_At")))
+        newer = store(newer, "counted_records")
+
+        def counted(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select(*_TOTALS_KEY, (F.coalesce("TargetValue", F.lit(0.0)) * sign).alias("total"),
+                               F.lit(sign).cast("bigint").alias("records"))
+
+        taken_back = newer.where(F.col("_known").isNotNull()).select("_known.*")
+        changes = store(counted(newer, 1).unionByName(counted(taken_back, -1)).groupBy(*_TOTALS_KEY).agg(
+            F.sum("total").alias("total"), F.sum("records").alias("records")).withColumn("part", part_of("day", parts)), "changed_totals")
+        touched = parts_in(changes)
+        totals = tables.read("totals", touched).unionByName(changes.drop("part")).groupBy(*_TOTALS_KEY).agg(
+            F.sum("total").alias("total"), F.sum("records").alias("records")).where(F.col("records") > 0)
+        now = F.lit(clock.select(F.unix_micros("Loaded_At")).first()[0])
+        records = state.join(newer.select("Id"), "Id", "left_anti").unionByName(newer.drop("_known"))
+        is_open = _day_end("day") > now
+        tables.change(batch_id + 1, {
+            "totals": (totals.withColumn("part", part_of("day", parts)), touched),
+            "open": (records.where(is_open).withColumn("part", part_of("Id", parts)), None),
+            "clock": (clock.withColumn("part", F.lit(0)), None)}, {"closed": records.where(~is_open)})
+
+    return start(panel, handle, folder, **kw)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(handle) \
-        .option("checkpointLocation", f"{folder}/_progress")
-    available_now = kw.get("available_now", True)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if kw.get("wait", True):
-        query.awaitTermination()
-    return query
+
+def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals so far: one row per country, measure and day with at least one record."""
+    return totals_tables(spark, folder).read("totals")
 
 
 # --------------------------------------------------------------------------------------------
 # Query log -> hourly volume with a six-hour lateness bound
 # --------------------------------------------------------------------------------------------
 
-def _previous_max(spark: SparkSession, path: str, batch_id: int):
-    if not _path_exists(spark, path):
-        return None
-    row = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max("max_submitted")).first()
-    return row[0]
+_VOLUME_SCHEMAS = {"open": "hour_start timestamp, norm_text string, queries bigint", "clock": "submitted_at timestamp",
+                   "closed": "hour_start timestamp, queries bigint, distinct_texts bigint"}
+
+
+def volume_tables(spark: SparkSession, folder: str) -> VersionedTables:
+    """``open`` counts each text in the hours that still take searches, ``closed`` holds the final
+    counts of earlier hours, and ``clock`` the latest search."""
+    return VersionedTables(spark, f"{folder}/volume", _VOLUME_SCHEMAS)
+
+
+def _per_hour(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("hour_start").agg(F.sum("queries").alias("queries"), F.count("norm_text").alias("distinct_texts"))
 
 
 def query_volume_hourly_stream(queries: DataFrame, folder: str, lateness_hours: int = 6, **kw) -> StreamingQuery:
     """Hourly search counts and distinct normalised texts, accepting a row when it is at most
-    ``lateness_hours`` older than the latest earlier row (in query_id order).  Hours that can no
-    longer receive rows are never rewritten."""
+    ``lateness_hours`` older than the latest earlier row (in query_id order).  An hour that can no
+    longer receive rows leaves only its final counts."""
+    lateness = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks = f"{folder}/marks"
-        prev = _previous_max(spark, marks, batch_id)
-        scanned = max_before(batch.select("query_id", "submitted_at", "query_text"),
-                             [F.col("query_id").asc()], "submitted_at", "_before")
-        before = F.greatest(F.col("_before"), F.lit(prev).cast("timestamp")) if prev is not None else F.col("_before")
-        limit = before - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        accepted = scanned.where(before.isNull() | (F.col("submitted_at") >= limit))
-        batch_max = batch.agg(F.max("submitted_at").alias("m"))
-        if prev is not None:
-            batch_max = batch_max.select(F.greatest("m", F.lit(prev).cast("timestamp")).alias("m"))
-        batch_max.select(F.col("m").alias("max_submitted")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
-        hourly = accepted.select(utc_hour_start("submitted_at").alias("hour_start"),
-                                 normalise_query_text("query_text").alias("norm_text"))
-        hourly = hourly.withColumn("day_key", F.date_format(utc_day("hour_start"), "yyyyMMdd")).withColumn(
-            "batch_id", F.lit(batch_id))
-        hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day_key", "batch_id").parquet(f"{folder}/landing")
-        touched = hourly.select("day_key", "hour_start").distinct()
-        if _path_exists(spark, f"{folder}/landing"):
-            landed = spark.read.parquet(f"{folder}/landing").join(touched, ["day_key", "hour_start"], "left_semi")
-            totals = landed.groupBy("day_key", "hour_start").agg(
-                F.count(F.lit(1)).alias("queries"), F.count_distinct("norm_text").alias("distinct_texts"))
-            upsert_partitions(totals, f"{folder}/totals", "day_key", ["day_key", "hour_start"])
+        tables = volume_tables(spark, folder)
+        if tables.version() > batch_id:
+            return
+        earlier = F.lit(tables.read("clock").agg(F.max("submitted_at")).first()[0]).cast("timestamp")
+        scanned = max_before(batch.select("query_id", "submitted_at", "query_text"), [F.col("query_id").asc()], "submitted_at", "_before")
+        before = F.greatest("_before", earlier)
+        accepted = scanned.where(before.isNull() | (F.col("submitted_at") >= before - lateness)).select(
+            utc_hour_start("submitted_at").alias("hour_start"), normalise_query_text("query_text").alias("norm_text"),
+            F.lit(1).cast("bigint").alias("queries"))
+        counted = store(tables.read("open").unionByName(accepted).groupBy("hour_start", "norm_text").agg(
+            F.sum("queries").alias("queries")), "open_hours")
+        latest = scanned.agg(F.greatest(F.max("submitted_at"), earlier).alias("submitted_at"))
+        clock = store(latest, "clock")
+        is_open = F.col("hour_start") + F.expr("INTERVAL 1 HOUR") > F.lit(clock.first()[0]).cast("timestamp") - lateness
+        tables.change(batch_id + 1, {"open": (counted.where(is_open).withColumn("part", F.lit(0)), None),
+                                     "clock": (clock.withColumn("part", F.lit(0)), None)},
+                      {"closed": _per_hour(counted.where(~is_open))})
 
     return start(queries, handle, folder, **kw)
 
 
+def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches and distinct texts of every hour so far."""
+    tables = volume_tables(spark, folder)
+    return tables.read("closed").unionByName(_per_hour(tables.read("open")))
+
+
 # --------------------------------------------------------------------------------------------
 # Query log -> heavy hitters (mergeable Misra-Gries summary)
 # --------------------------------------------------------------------------------------------
@@ -304,7 +298,7 @@ def heavy_hitters_stream(queries: DataFrame, folder: str, counters: int = 1000,
         summary_root, count_root = f"{folder}/summary", f"{folder}/counted"
         n_prev = 0
         combined = counts
-        if _path_exists(spark, count_root):
+        if names_in(spark, count_root):
             prior = spark.read.parquet(count_root).where(F.col("batch_id") < batch_id)
             last = prior.agg(F.max("batch_id")).first()[0]
             if last is not None:
