@@ -73,7 +73,8 @@ def test_product_index_follows_the_latest_fetch(spark, small, tmp_path, monkeypa
     for r in crawl.pages_to_catalog(spark, small).collect():
         key = (fetched[r["page_id"]], r["page_id"], r["item_pos"])
         product = r["link"].split("?")[0]
-        latest[product] = max(latest.get(product, (key, None)), (key, (r["link"], r["description"], r["prime"])))
+        if product not in latest or key > latest[product][0]:
+            latest[product] = (key, (r["link"], r["description"], r["prime"]))
     got = product_index.current_products(spark, out).collect()
     assert len(got) == len(latest) > 10
     assert {r["product"]: ((r["fetched_at"], r["page_id"], r["item_pos"]), (r["link"], r["description"], r["prime"]))
@@ -120,7 +121,7 @@ def test_current_records_survive_a_crash(spark, small, tmp_path, monkeypatch):
 def test_hourly_volume_keeps_texts_of_open_hours_only(spark, small, tmp_path, monkeypatch):
     searches = read_table(spark, small, "search_queries")
     out = replay(spark, searches, F.col("query_id"), str(tmp_path), jobs.query_volume_hourly_stream, monkeypatch)
-    whole = replay(spark, searches, F.col("query_id"), f"{tmp_path}/whole", jobs.query_volume_hourly_stream, parts=1)
+    whole = replay(spark, searches, F.col("query_id"), f"{tmp_path}/whole", jobs.query_volume_hourly_stream, parts=2)
     assert same(jobs.hourly_volume(spark, out), jobs.hourly_volume(spark, whole))
     last = searches.agg(F.max("submitted_at")).first()[0]
     open_hours = [r["hour_start"] for r in jobs.volume_tables(spark, out).read("open").collect()]

@@ -1,10 +1,13 @@
 import datetime as dt
+import math
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from vetrina.operators import forecast as fc
 from vetrina.operators import panel as pn
-from vetrina.plans.forecast import _records, forecast_error_by_country, predictions
+from vetrina.plans.forecast import _records, choose_model, forecast_error_by_country, forecast_next_week, predictions
+from vetrina.sources.tables import read_table
 
 
 def test_lag_partitionings_differ(spark):
@@ -42,3 +45,56 @@ def test_error_breakdown_averages_to_overall(spark, data_root):
     weighted = sum(r["mae"] * r["n"] for r in parts) / sum(r["n"] for r in parts)
     assert abs(weighted - overall["mae"]) < 1e-6 * max(1.0, overall["mae"])
     assert all(r["rmse"] >= r["mae"] - 1e-9 for r in parts)
+
+
+def test_model_choice_compares_three_weeks_and_saves_the_better_model(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    rows = choose_model(spark, folder, str(tmp_path / "model")).collect()
+    assert {(r["model"], r["cutoff"].isoformat()) for r in rows} == {
+        (m, c) for m in fc.MODEL_KINDS for c in ("2020-04-06", "2020-04-13", "2020-04-20")}
+    records = _records(spark, folder).where(F.col("split") == "train").cache()
+    whole = dict.fromkeys(fc.MODEL_KINDS, 0.0)
+    for r in rows:
+        train = records.where(F.col("day") < r["cutoff"])
+        test = records.where((F.col("day") >= r["cutoff"]) & (F.col("day") < r["cutoff"] + dt.timedelta(7)))
+        assert (r["train_n"], r["test_n"]) == (train.count(), test.count()) and r["rmse"] >= r["mae"]
+        mean = train.agg(F.avg("TargetValue")).first()[0]
+        assert r["mae"] < test.agg(F.avg(F.abs(F.col("TargetValue") - mean))).first()[0]
+        whole[r["model"]] += r["mae"] * r["test_n"]
+    best = min(whole, key=whole.get)
+    assert all(r["chosen"] == (r["model"] == best) for r in rows)
+    saved = PipelineModel.load(str(tmp_path / "model"))
+    again = fc.model_pipeline(fc.MODEL_KINDS[best]).fit(records)
+    few = records.limit(50).cache()
+    assert [r["prediction"] for r in saved.transform(few).collect()] == [r["prediction"] for r in again.transform(few).collect()]
+
+
+def test_next_week_feeds_on_its_own_predictions(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    start = dt.date(2020, 6, 4)
+    got = forecast_next_week(spark, folder, str(start)).collect()
+    current = pn.current_records(read_table(spark, folder, "panel_daily")).cache()
+    known, last = set(), {}
+    for r in current.where(F.col("day") < start).orderBy("day", "Id").collect():
+        key = tuple(r[c] for c in pn.SERIES)
+        if r["Population"] is not None:
+            known.add(key)
+        if r["TargetValue"] is not None:
+            last[key] = (r["day"], r["TargetValue"])
+    expected = {(key, start + dt.timedelta(i), i + 1, *last[key]) for key in known & set(last) for i in range(7)}
+    assert {(tuple(r[c] for c in pn.SERIES), r["day"], r["ahead"], r["last_day"], r["last_value"]) for r in got} == expected
+    assert len(got) == len(expected) and all(math.isfinite(r["prediction"]) for r in got)
+    predicted = {(tuple(r[c] for c in pn.SERIES), r["day"]): r["prediction"] for r in got}
+    actual = {(tuple(r[c] for c in pn.SERIES), r["day"]): r["TargetValue"] for r in current.collect() if r["TargetValue"] is not None}
+    mean = _records(spark, folder, str(start)).where("split = 'train'").agg(F.avg("TargetValue")).first()[0]
+    both = predicted.keys() & actual.keys()
+    assert sum(abs(actual[k] - predicted[k]) for k in both) < sum(abs(actual[k] - mean) for k in both)
+
+
+def test_last_known_values_may_come_from_different_days(spark):
+    schema = "Country_Region string, Province_State string, County string, Target string, day date, Id long, TargetValue double, Population long, Weight double"
+    rows = [("A", None, None, "t", dt.date(2020, 5, 1), 1, 3.0, 10, 0.5), ("A", None, None, "t", dt.date(2020, 5, 2), 2, None, 11, 0.5),
+            ("A", None, None, "t", dt.date(2020, 5, 3), 3, 4.0, None, 0.5), ("B", None, None, "t", dt.date(2020, 5, 1), 4, None, 10, 0.5),
+            ("C", None, None, "t", dt.date(2020, 5, 1), 5, 1.0, None, 0.5)]
+    got = fc.last_known(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in got] == [("A", None, None, "t", dt.date(2020, 5, 3), 4.0, 11, 0.5)]

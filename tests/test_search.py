@@ -9,7 +9,7 @@ from vetrina.operators.catalog import load_catalog
 from vetrina.operators.index import postings
 from vetrina.operators.search import collect_query_vector, rank_all, score_single_query
 from vetrina.operators.sql_functions import analyse_text
-from vetrina.plans.catalog import load_catalog_tsv
+from vetrina.plans.catalog import import_catalog_files
 from vetrina.plans.common import stop_words
 from vetrina.plans.queries import batch_search
 from vetrina.plans.search import search_catalog, search_catalog_top20
@@ -49,7 +49,7 @@ def test_scraped_file_loads_by_column_name(spark, tmp_path):
     rows = [("https://negozio.example/a", "x", "lampada", "1.299,00"), ("https://negozio.example/b", "y", "sedia", None)]
     append_catalog_tsv(spark.createDataFrame(rows, "link string, note string, description string, price string").coalesce(1),
                        str(tmp_path / "c"), ["link", "note", "description", "price"])
-    got = load_catalog_tsv(spark, str(tmp_path / "c")).orderBy("id").collect()
+    got = import_catalog_files(spark, str(tmp_path / "c")).orderBy("id").collect()
     assert [(r["id"], r["description"], str(r["price"]), r["stars"]) for r in got] == [(0, "lampada", "1299.00", None), (1, "sedia", "None", None)]
 
 

@@ -82,11 +82,11 @@ def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_pages_to_catalog(spark: SparkSession, pages: DataFrame, catalog_folder: str,
                             quarantine_folder: str) -> DataFrame:
-    """Extract the pages, append the good items to the TSV catalogue and the rejects to the
-    quarantine folder; returns the catalogue rows (with page_id and item_pos)."""
+    """Extract the pages, append the good items to the TSV catalogue in page order and the rejects
+    to the quarantine folder; returns the catalogue rows (with page_id and item_pos)."""
     items = stored_items(spark, pages)
     rows = ex.catalog_rows(items, pages)
-    append_catalog_tsv(ex.catalog_text(rows), catalog_folder)
+    append_catalog_tsv(ex.catalog_text(rows.orderBy("page_id", "item_pos")), catalog_folder)
     ex.rejects(items).select("page_id", "item_pos", "reason").write.mode("append").parquet(quarantine_folder)
     return rows
 

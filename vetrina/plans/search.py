@@ -15,7 +15,11 @@ from vetrina.operators.search import (
     score_order,
     score_single_query,
 )
+from vetrina.plans.catalog import import_catalog_files
 from vetrina.plans.common import DEFAULT_QUERY, catalog, product_vectors, stop_words
+from vetrina.plans.crawl import append_pages_to_catalog
+from vetrina.session import materialise, work_dir
+from vetrina.sources.tables import read_table
 
 RESULT_SCHEMA = (
     "rank int, cos_sim double, id bigint, description string, price decimal(12,2), prime boolean, "
@@ -23,9 +27,7 @@ RESULT_SCHEMA = (
 )
 
 
-def _scored(spark: SparkSession, folder: str, q: str | None, ascii_only: bool):
-    stops = stop_words(spark, folder)
-    products = catalog(spark, folder)
+def _scored(products: DataFrame, stops: list[str], q: str | None, ascii_only: bool = False):
     vectors = product_vectors(products, stops, ascii_only=ascii_only)
     qvec, q_norm_sq = query_vector(q, stops)
     if not qvec:
@@ -34,6 +36,14 @@ def _scored(spark: SparkSession, folder: str, q: str | None, ascii_only: bool):
     return scored, (products, vectors.select("id", "terms"))
 
 
+def rank_products(products: DataFrame, stops: list[str], q: str | None, ascii_only: bool = False) -> DataFrame:
+    """Every one of ``products`` (typed, with ``id``) that shares a term with ``q``, ranked."""
+    scored, tables = _scored(products, stops, q, ascii_only)
+    if scored is None:
+        return products.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    return attach_documents(rank_all(scored), *tables)
+
+
 def search_catalog(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY,
                    ascii_only: bool = False) -> DataFrame:
     """Every product sharing a term with ``q``, ranked by cosine of raw term counts.
@@ -42,10 +52,15 @@ def search_catalog(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUE
     With ``ascii_only`` the descriptions are tokenised on ASCII word characters while the query
     keeps the Unicode tokenizer, as the cluster version of the search did.
     """
-    scored, tables = _scored(spark, folder, q, ascii_only)
-    if scored is None:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return attach_documents(rank_all(scored), *tables)
+    return rank_products(catalog(spark, folder), stop_words(spark, folder), q, ascii_only)
+
+
+def search_scraped_catalog(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
+    """Turn the stored pages into the scraper's catalogue file, in page order, and search that file."""
+    target = work_dir(spark, "scraped_catalog")
+    append_pages_to_catalog(spark, read_table(spark, folder, "listing_pages"), f"{target}/catalog", f"{target}/quarantine")
+    products = materialise(import_catalog_files(spark, f"{target}/catalog"), "scraped_products")
+    return rank_products(products, stop_words(spark, folder), q)
 
 
 def search_catalog_ascii(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
@@ -55,7 +70,7 @@ def search_catalog_ascii(spark: SparkSession, folder: str, q: str | None = DEFAU
 
 def search_catalog_top20(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, k: int = 20) -> DataFrame:
     """The first ``k`` results of ``search_catalog`` (a top-k, not a full sort)."""
-    scored, tables = _scored(spark, folder, q, False)
+    scored, tables = _scored(catalog(spark, folder), stop_words(spark, folder), q)
     if scored is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     top = top_rows(scored, score_order(), k, "rank").withColumn("rank", F.col("rank").cast("int"))
@@ -87,7 +102,6 @@ def search_stored_index(spark: SparkSession, folder: str, q: str | None = DEFAUL
     """Store the index of the catalogue in ``folder``, then answer ``q`` from the stored index,
     reading only the postings of the query's terms."""
     from vetrina.plans.index import store_search_index
-    from vetrina.session import work_dir
 
     target = work_dir(spark, "search_index")
     store_search_index(spark, folder, target)
