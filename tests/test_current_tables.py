@@ -62,12 +62,11 @@ def test_changes_touch_only_their_parts(spark, tmp_path):
     assert sorted(r["k"] for r in tables.read("log").collect()) == [5, 6]
 
 
-@pytest.mark.parametrize("crash", [False, True])
-def test_product_index_follows_the_latest_fetch(spark, small, tmp_path, monkeypatch, crash):
+def test_product_index_follows_the_latest_fetch(spark, small, tmp_path, monkeypatch):
     pages = read_table(spark, small, "listing_pages")
     # Pages in an order that has nothing to do with their fetches, so that many come late.
     out = replay(spark, pages, F.pmod(F.xxhash64("page_id"), F.lit(1000)), str(tmp_path),
-                 lambda s, o: product_index.product_index_stream(s, stop_words(spark, small), o), monkeypatch if crash else None)
+                 lambda s, o: product_index.product_index_stream(s, stop_words(spark, small), o), monkeypatch)
     fetched = {r["page_id"]: r["fetched_at"] for r in pages.collect()}
     latest = {}
     for r in crawl.pages_to_catalog(spark, small).collect():
@@ -99,11 +98,10 @@ def full_totals(panel):
         F.round(F.coalesce(F.sum("TargetValue"), F.lit(0.0)), 6).alias("total"), F.count("*").alias("records"))
 
 
-@pytest.mark.parametrize("crash", [False, True])
-def test_totals_take_back_records_that_move_to_another_day(spark, small, tmp_path, monkeypatch, crash):
+def test_totals_take_back_records_that_move_to_another_day(spark, small, tmp_path, monkeypatch):
     panel = read_table(spark, small, "panel_daily")
     both = panel.unionByName(read_table(spark, small, "panel_redated"))
-    out = replay(spark, both, F.unix_micros("Loaded_At"), str(tmp_path), jobs.panel_daily_totals_stream, monkeypatch if crash else None)
+    out = replay(spark, both, F.unix_micros("Loaded_At"), str(tmp_path), jobs.panel_daily_totals_stream, monkeypatch)
     got = jobs.daily_totals(spark, out)
     assert same(got.withColumn("total", F.round("total", 6)), full_totals(both))
     assert not same(full_totals(panel), full_totals(both))

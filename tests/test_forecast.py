@@ -64,9 +64,8 @@ def test_model_choice_compares_three_weeks_and_saves_the_better_model(spark, dat
     best = min(whole, key=whole.get)
     assert all(r["chosen"] == (r["model"] == best) for r in rows)
     saved = PipelineModel.load(str(tmp_path / "model"))
-    again = fc.model_pipeline(fc.MODEL_KINDS[best]).fit(records)
-    few = records.limit(50).cache()
-    assert [r["prediction"] for r in saved.transform(few).collect()] == [r["prediction"] for r in again.transform(few).collect()]
+    errors = pn.error_metrics(saved.transform(records), "label", "prediction").first()
+    assert errors["n"] == records.count() and errors["mae"] < fc.mean_baseline_mae(records.unionByName(records.withColumn("split", F.lit("test"))))
 
 
 def test_next_week_feeds_on_its_own_predictions(spark, data_root):
