@@ -94,6 +94,31 @@ def test_wrappers_of_the_article_are_not_left_out(wrapper, holder):
     assert main_text.main_text(page).split("\n\n") == ["Title", PROSE, PROSE]
 
 
+COMMENTS = "<div id=comments>" + f"<p>{PROSE}</p>" * 9 + "</div>"
+SOURCES = "<a href=/1>First source</a> <a href=/2>Second source</a> <a href=/3>Third source</a>"
+
+
+@pytest.mark.parametrize("body, text", [
+    (f"<article><h1>Title</h1><p>Short but whole.</p></article>{COMMENTS}", ["Title", "Short but whole."]),
+    (f"<div><h1>Title</h1><p>Short but whole.</p></div>{COMMENTS}", ["Title", "Short but whole."]),
+    (f"<article><p>{PROSE}</p><p>{SOURCES}</p></article>", [PROSE, "First source Second source Third source"]),
+    (f"<article><p>{PROSE}</p><ul>{SOURCES.replace('<a', '<li><a')}</ul></article>", [PROSE, "First source", "Second source", "Third source"]),
+    (f"<div><h1>Title</h1><p>{PROSE}</p><p>{SOURCES}</p></div>", ["Title", PROSE, "First source Second source Third source"]),
+    (f"<div><h1>Title</h1><div>{PROSE}</div></div>", ["Title", PROSE]),
+    (f"<div><h1>Title</h1><p>{PROSE}</p></div><form><label>Terms</label>{f'<p>{PROSE}</p>' * 5}<input></form>", ["Title", PROSE]),
+    (f"<article><p>{PROSE}</p></article><form>{f'<p>{PROSE}</p>' * 5}<input></form>", [PROSE]),
+])
+def test_main_text_is_the_article_and_nothing_else(body, text):
+    assert main_text.main_text(f"<html><body><nav>Menu</nav>{body}</body></html>").split("\n\n") == text
+
+
+def test_main_text_of_null_pages_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "u", None, "clashing"), (2, None, "<p>é😀", "clashing")], "page_id long, url string, html string, text string")
+    got = main_text.extract_main_text(pages)
+    assert sorted(map(tuple, got.collect())) == [(1, "u", "", 0), (2, None, "é😀", 2)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     # Made-up pages: copies, an empty and a null page, a repeated row, and a payload that looks like a record's end.
     pages = [(1, "u", "a"), (2, "u v", "a"), (3, None, None), (4, "w", ""), (5, "x", "b\r\n\r\nWARC/1.1\r\n\r\n"), (2, "u v", "a")]

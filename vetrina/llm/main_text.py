@@ -5,9 +5,11 @@ The densities of an element's children are summed, and the element with the larg
 the article.  The lowest density on the path from there up to the body is the threshold: in every
 other part of the page that is not less dense, the element with the largest sum belongs to the
 article too.  Where the author marked the article that holds such an element, all of it is taken,
-and nothing outside marked articles.  Lists of links inside are dropped.  Elements that
-are never article text (menus, forms, notices and the like) are left out before the densities are
-computed, unless the page's marked articles or most of its text lie in them.
+and nothing outside marked articles; elsewhere, the headings right before the article come with it.
+Menus, which are lists of links apart from any paragraph, are dropped outside marked articles.
+Elements that are never article text (forms, notices, comments and the like) are left out before the
+densities are computed, unless they are wrappers around all of the page's marked articles or, on a
+page without any, around most of its text.
 
 Null and empty pages give an empty text.  Repeated rows give equal rows, extra columns are not
 used, and an empty table gives an empty table.
@@ -45,7 +47,7 @@ BLOCKS = frozenset("""
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
-#: So many links, with more than this share of a block's text, make it a list of links.
+#: So many links, with more than this share of a block's text, make it a menu if no paragraph stands beside it.
 LINK_LIST, LINK_SHARE = 3, 0.8
 
 #: Words in class, id or role that mark parts around an article.
@@ -56,12 +58,15 @@ AROUND = re.compile(
     r"|complementary|contentinfo|search|login|pagination|pager|skip)(?=$|[\s_-])")
 
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+
+
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "prose", "marks", "chars", "links", "tags", "link_tags",
+    __slots__ = ("tag", "parent", "content", "skipped", "named", "prose", "marks", "titles", "chars", "links", "tags", "link_tags",
                  "density", "total", "densest", "marked")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, False
         self.content: list[Element | str] = []
 
 
@@ -84,6 +89,7 @@ class PageTree(HTMLParser):
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         around = hidden or bool(marks) and tag not in ("html", "body", "article", "main") and AROUND.search(marks)
         child = Element(tag, self.at, tag == "form" or bool(around))
+        child.named = bool(around) and any(AROUND.fullmatch(word) for word in marks.split())
         self.at.content.append(child)
         self.at = child
 
@@ -121,14 +127,22 @@ def below(root: Element, keep: Callable[[Element], bool]) -> list[Element]:
 def kept_elements(root: Element) -> list[Element]:
     """All elements that can hold article text, parents before their children.
 
-    A class such as ``has-sidebar`` or a form may enclose the whole article, so an element with all
-    marked articles of the page, or with most of its text outside links, is never left out.
+    A class such as ``has-sidebar`` or a form may enclose the whole article.  So an element with all
+    marked articles of the page is never left out.  Without marked articles, the same goes for one with
+    most of the text outside links and no main heading outside it, unless it is plainly named for what it holds.
     """
     for element in reversed(below(root, lambda e: e.tag not in LEFT_OUT)):
         inner = [c for c in element.content if not isinstance(c, str)]
         element.prose = 0 if element.tag == "a" else own_chars(element) + sum(c.prose for c in inner)
         element.marks = (element.tag in ("article", "main")) + sum(c.marks for c in inner)
-    return below(root, lambda e: not e.skipped or 0 < e.marks == root.marks or 2 * e.prose > root.prose)
+        element.titles = (element.tag == "h1") + sum(c.titles for c in inner if not c.named)
+
+    def wraps(element: Element) -> bool:
+        if root.marks:
+            return element.marks == root.marks
+        return not element.named and 2 * element.prose > root.prose and (element.tag != "form" or element.titles == root.titles)
+
+    return below(root, lambda e: not e.skipped or wraps(e))
 
 
 def measure(elements: list[Element]) -> None:
@@ -173,7 +187,7 @@ def articles(elements: list[Element]) -> list[Element]:
     while path[-1].tag != "body" and path[-1].parent and path[-1].parent is not page:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    held = {best.marked or best}
+    held = {best.marked or best} | (set() if best.marked else headings_before(best))
     dense = [c for c in (path[-1].parent or page).content if not isinstance(c, str)]
     for element in dense:
         if element.chars and element.density >= threshold:
@@ -190,9 +204,27 @@ def articles(elements: list[Element]) -> list[Element]:
     return found
 
 
-def lists_links(element: Element) -> bool:
-    """Whether an element is a block of several links with little other text."""
-    return element.tag in BLOCKS and element.link_tags >= LINK_LIST and element.links > LINK_SHARE * element.chars
+def headings_before(element: Element) -> set[Element]:
+    """The headings that directly precede an element or what it lies in, up to the body."""
+    found = set()
+    while element.parent and element.tag != "body":
+        before = element.parent.content[:element.parent.content.index(element)]
+        while before and (before[-1].tag in HEADINGS if isinstance(before[-1], Element) else not before[-1].strip()):
+            if isinstance(before[-1], Element):
+                found.add(before[-1])
+            before.pop()
+        element = element.parent
+    return found
+
+
+def is_menu(element: Element) -> bool:
+    """Whether a block outside marked articles has several links, little other text and no paragraph beside it."""
+    if element.marked and element.marked.tag == "article" or element.tag not in BLOCKS:
+        return False
+    if element.link_tags < LINK_LIST or element.links <= LINK_SHARE * element.chars:
+        return False
+    beside = [] if element.parent.tag in ("body", "main") else element.parent.content
+    return not any(isinstance(c, Element) and c.tag == "p" and c is not element and own_chars(c) > c.links for c in beside)
 
 
 def blocks(element: Element) -> list[str]:
@@ -210,7 +242,7 @@ def blocks(element: Element) -> list[str]:
             found[-1].append(part)
         elif part.tag == "br":
             found[-1].append(" ")
-        elif not lists_links(part):
+        elif not is_menu(part):
             if part.tag in BLOCKS:
                 found.append([])
             open_parts.append((part, iter(part.content)))
