@@ -2,8 +2,8 @@
 
 Pages are parsed once, per partition, by ``mapInPandas`` (Arrow batches in, item rows out);
 everything after the parse (validation, links, counts, joins) is built-in Spark expressions.
-A scan with fewer partitions than the cluster's parallelism (one large file) is spread over
-tasks before parsing; otherwise the raw HTML is parsed where it is read, with no shuffle.
+Parsing costs far more than moving the pages, so jobs spread them evenly over a given number of
+tasks first: neither one large file nor a few large pages then hold up the rest.
 """
 
 from __future__ import annotations
@@ -57,9 +57,9 @@ def extract_with_spec(pages: DataFrame, spec: dict, partitions: int | None = Non
     return spread.mapInPandas(parse, ITEM_SCHEMA)
 
 
-def listing_items(pages: DataFrame) -> DataFrame:
+def listing_items(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Result items of successful listing pages with the raw first match of each field."""
-    items = extract_with_spec(pages.where(successful(pages)), LISTING_SPEC)
+    items = extract_with_spec(pages.where(successful(pages)), LISTING_SPEC, partitions)
     f = F.col("fields")
     return items.select(
         "page_id", "item_pos", f["description"].alias("description"), f["href"].alias("href"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vetrina.functions.html_items import LISTING_SPEC
 from vetrina.operators import extraction as ex
-from vetrina.session import work_dir
+from vetrina.session import shuffle_partitions, work_dir
 from vetrina.sources.catalog_tsv import append_catalog_tsv
 from vetrina.sources.tables import read_table
 
@@ -64,19 +64,19 @@ def latest_page_per_url(spark: SparkSession, folder: str) -> DataFrame:
 def stored_items(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Parse the pages once and keep the items in the shared folder for the later steps."""
     target = work_dir(spark, "listing_items")
-    ex.listing_items(pages).write.parquet(target)
+    ex.listing_items(pages, shuffle_partitions(spark)).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def listing_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every result item of the successful pages with the raw first match of each field."""
-    return ex.listing_items(_pages(spark, folder)).select(*ex.LISTING_COLUMNS)
+    return ex.listing_items(_pages(spark, folder), shuffle_partitions(spark)).select(*ex.LISTING_COLUMNS)
 
 
 def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Items lacking a description or link, with the reason, written to a quarantine folder."""
     target = work_dir(spark, "quarantine")
-    ex.rejects(ex.listing_items(_pages(spark, folder))).write.parquet(target)
+    ex.rejects(ex.listing_items(_pages(spark, folder), shuffle_partitions(spark))).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -109,5 +109,5 @@ def extract_by_selectors(spark: SparkSession, folder: str, spec: dict | None = N
     Returns one row per item and found field (page_id, item_pos, field, value).
     """
     pages = _pages(spark, folder)
-    items = ex.extract_with_spec(pages.where(ex.successful(pages)), spec or LISTING_SPEC)
+    items = ex.extract_with_spec(pages.where(ex.successful(pages)), spec or LISTING_SPEC, shuffle_partitions(spark))
     return items.select("page_id", "item_pos", F.explode("fields").alias("field", "value"))

@@ -64,6 +64,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/vetrina/{job}/{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for spreading work by an explicit number."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark context.
 

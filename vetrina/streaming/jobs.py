@@ -25,7 +25,7 @@ from vetrina.operators.ordering import max_before
 from vetrina.operators.panel import PANEL_COLUMNS
 from vetrina.operators.search import query_terms, score_candidates, top_k_per_query
 from vetrina.session import materialise as store
-from vetrina.session import ship_package
+from vetrina.session import ship_package, shuffle_partitions
 from vetrina.sources.catalog_tsv import TSV_OPTIONS
 from vetrina.sources.folders import names_in
 from vetrina.sources.versioned import PARTS, VersionedTables, part_of, parts_in
@@ -64,7 +64,7 @@ def pages_to_catalog_stream(pages: DataFrame, folder: str, **kw) -> StreamingQue
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         items_path = f"{folder}/items/batch_id={batch_id}"
-        ex.listing_items(batch).write.mode("overwrite").parquet(items_path)
+        ex.listing_items(batch, shuffle_partitions(batch.sparkSession)).write.mode("overwrite").parquet(items_path)
         items = batch.sparkSession.read.parquet(items_path)
         rows = ex.catalog_rows(items, batch)
         write_batch(rows, f"{folder}/rows", batch_id)

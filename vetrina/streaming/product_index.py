@@ -17,7 +17,7 @@ from vetrina.operators import extraction as ex
 from vetrina.operators.index_upkeep import update_index
 from vetrina.operators.ordering import top_rows
 from vetrina.operators.search import score_order, score_single_query
-from vetrina.session import materialise, ship_package
+from vetrina.session import materialise, ship_package, shuffle_partitions
 from vetrina.sources.versioned import VersionedTables
 from vetrina.streaming.jobs import start
 
@@ -35,7 +35,7 @@ LATEST = ["fetched_at", "page_id", "item_pos"]
 
 def crawled_products(pages: DataFrame) -> DataFrame:
     """Every good item of ``pages`` as a typed offer of its product, with the time of its fetch."""
-    items = materialise(ex.listing_items(pages), "crawled_items")
+    items = materialise(ex.listing_items(pages, shuffle_partitions(pages.sparkSession)), "crawled_items")
     rows = ex.catalog_rows(items, pages).join(pages.select("page_id", "fetched_at"), "page_id")
     return rows.select(F.substring_index("link", "?", 1).alias("product"), "page_id", "item_pos", "fetched_at", "link", "description",
                        parse_price("price_text").alias("price"), "prime", parse_stars("stars_text").alias("stars"))
