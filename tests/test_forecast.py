@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vetrina.operators import forecast as fc
 from vetrina.operators import panel as pn
-from vetrina.plans.forecast import _records, choose_model, forecast_error_by_country, forecast_next_week, predictions
+from vetrina.plans.forecast import _records, choose_model, forecast_as_known, forecast_error_by_country, forecast_next_week, predictions
 from vetrina.sources.tables import read_table
 
 
@@ -97,3 +97,28 @@ def test_last_known_values_may_come_from_different_days(spark):
             ("C", None, None, "t", dt.date(2020, 5, 1), 5, 1.0, None, 0.5)]
     got = fc.last_known(spark.createDataFrame(rows, schema)).collect()
     assert [tuple(r) for r in got] == [("A", None, None, "t", dt.date(2020, 5, 3), 4.0, 11, 0.5)]
+
+
+def test_forecast_uses_only_what_was_loaded_when_the_day_began(spark, small):
+    got = forecast_as_known(spark, small).collect()
+    cutoff, midnight = dt.date(2020, 4, 27), dt.time(tzinfo=dt.timezone.utc)
+    panel = pn.with_day(read_table(spark, small, "panel_daily").dropDuplicates(["Id", "Loaded_At"])).withColumn(
+        "at", F.unix_micros("Loaded_At")).collect()
+    versions = {}
+    for r in sorted(panel, key=lambda r: r["at"]):
+        versions.setdefault(tuple(r[c] for c in pn.SERIES), {}).setdefault(r["Id"], []).append(r)
+    expected = {}
+    for records in versions.values():
+        for history in records.values():
+            row = history[-1]
+            if row["day"] is None or row["day"] < cutoff or row["TargetValue"] is None or row["Population"] is None:
+                continue
+            begins = dt.datetime.combine(row["day"], midnight).timestamp() * 1e6
+            known = [loaded[-1] for h in records.values() if (loaded := [v for v in h if v["at"] < begins])]
+            known = [v for v in known if v["day"] and v["day"] < row["day"] and v["TargetValue"] is not None]
+            if known:
+                last = max(known, key=lambda v: (v["day"], v["Id"]))
+                expected[row["Id"]] = (row["day"], last["day"], last["TargetValue"], row["TargetValue"])
+    assert {r["Id"]: (r["day"], r["known_day"], r["known_value"], r["label"]) for r in got} == expected and len(got) == len(expected)
+    mean = _records(spark, small).where("split = 'train'").agg(F.avg("TargetValue")).first()[0]
+    assert sum(abs(r["label"] - r["prediction"]) for r in got) < sum(abs(r["label"] - mean) for r in got)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetrina.functions.dates import parse_ymd
+from vetrina.functions.text import utc_day
 from vetrina.operators.ordering import previous_row
 
 PANEL_COLUMNS = ["Id", "County", "Province_State", "Country_Region", "Population", "Weight", "Date",
@@ -54,6 +55,34 @@ def lag_by_series(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return out.select(*cols)
 
 
+def known_before(targets: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add to each target row the last value of its series that was loaded when the row's day began (UTC).
+
+    ``known_day`` and ``known_value`` come from the series' last record, by day, then Id, with an
+    earlier day and a value, in the version loaded last before that midnight; rows without one are
+    left out.  A series has a few hundred records, so its versions fit in one array.
+    """
+    versions = with_day(panel.dropDuplicates(["Id", "Loaded_At"]))
+    following = F.lead("Loaded_At").over(Window.partitionBy("Id").orderBy("Loaded_At"))
+    versions = versions.withColumn("until", F.coalesce(utc_day(following), F.lit("9999-12-31").cast("date")))
+    versions = versions.where(F.col("day").isNotNull() & F.col("TargetValue").isNotNull())
+    # A version answers for the days that begin after it was loaded and not after the next one was.
+    version = F.struct("day", "Id", "TargetValue", utc_day("Loaded_At").alias("loaded"), "until")
+    rows = targets.select(*SERIES, F.struct(*[c for c in targets.columns if c not in SERIES]).alias("_target"))
+    both = rows.unionByName(versions.select(*SERIES, version.alias("_version")), allowMissingColumns=True)
+    series = both.groupBy(*SERIES).agg(F.collect_list("_target").alias("_targets"),
+                                       F.sort_array(F.collect_list("_version"), asc=False).alias("_versions"))
+
+    def last_known(target: Column) -> Column:
+        day = target["day"]
+        return F.get(F.filter("_versions", lambda v: (v["day"] < day) & (v["loaded"] < day) & (day <= v["until"])), F.lit(0))
+
+    found = F.transform("_targets", lambda target: F.struct(target.alias("target"), last_known(target).alias("known")))
+    out = series.select(*SERIES, F.explode(found).alias("_found")).where(F.col("_found.known").isNotNull())
+    return out.select(*SERIES, "_found.target.*", F.col("_found.known.day").alias("known_day"),
+                      F.col("_found.known.TargetValue").alias("known_value"))
+
+
 def lag_by_target(records: DataFrame) -> DataFrame:
     """The previous row of the same Target across all places, ordered by day then Id.
 
