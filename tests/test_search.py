@@ -11,8 +11,8 @@ from vetrina.operators.search import collect_query_vector, rank_all, score_singl
 from vetrina.operators.sql_functions import analyse_text
 from vetrina.plans.catalog import import_catalog_files
 from vetrina.plans.common import stop_words
-from vetrina.plans.queries import batch_search
-from vetrina.plans.search import search_catalog, search_catalog_top20
+from vetrina.plans.queries import batch_search, compare_search_versions
+from vetrina.plans.search import search_catalog, search_catalog_ascii, search_catalog_top20
 from vetrina.sources.catalog_tsv import append_catalog_tsv
 from vetrina.sources.tables import read_table
 
@@ -108,3 +108,20 @@ def test_stored_index_search_equals_table_search(spark, small, tmp_path):
         assert a == b
         top = [tuple(r) for r in search_index(spark, str(tmp_path / "index"), q, stops, k=20).orderBy("rank").collect()]
         assert top == b[:20]
+
+
+def test_versions_compare_as_single_searches_do(spark, small):
+    rows = compare_search_versions(spark, small).collect()
+    logged = read_table(spark, small, "search_queries").select("query_text").collect()
+    counts = defaultdict(int)
+    for r in logged:
+        counts[" ".join((r["query_text"] or "").lower().split())] += 1
+    assert len({r["norm_text"] for r in rows}) == len(rows) > 5
+    assert all(r["searches"] == counts[r["norm_text"]] for r in rows)
+    differing = sorted((r for r in rows if not r["same_top20"]), key=lambda r: r["norm_text"])[:2]
+    for row in [*differing, max(rows, key=lambda r: r["found"])]:
+        both = [{r["rank"]: r["id"] for r in version(spark, small, row["norm_text"]).select("rank", "id").collect()}
+                for version in (search_catalog, search_catalog_ascii)]
+        best = [[ids[n] for n in sorted(ids)[:20]] for ids in both]
+        assert (row["found"], row["found_ascii"]) == (len(both[0]), len(both[1]))
+        assert row["shared_top20"] == len(set(best[0]) & set(best[1])) and row["same_top20"] == (best[0] == best[1])

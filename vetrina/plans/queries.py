@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vetrina.functions.text import normalise_query_text
 from vetrina.operators.analysis import term_vectors
 from vetrina.operators.index import postings
 from vetrina.operators.search import query_terms, score_candidates, top_k_per_query
@@ -96,6 +97,44 @@ def batch_search(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return top.join(members, "gid").select("query_id", F.col("rank").cast("int").alias("rank"), "id", "cos_sim")
 
 
+def found_products(vectors: DataFrame, qterms: DataFrame, query_col: str) -> DataFrame:
+    """How many products (``found``) share a term with each query, looked up once per distinct product vector."""
+    distinct = store(vectors.where(F.col("n_terms") > 0).groupBy(F.array_sort("terms").alias("terms"), "norm_sq").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")), "counted_vectors")
+    hits = score_candidates(postings(distinct), qterms, query_col).select(query_col, "id")
+    return hits.join(distinct.select("id", "copies"), "id").groupBy(query_col).agg(F.sum("copies").alias("found"))
+
+
+def compare_search_versions(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Per logged search text, how far the Unicode and the ASCII analysis of the catalogue agree.
+
+    Texts with equal vectors are searched once.  ``shared_top20`` counts the products that both
+    versions have among their best ``k``, and ``same_top20`` tells whether these lists are equal.
+    """
+    stops = stop_words(spark, folder)
+    text = normalise_query_text("query_text").alias("norm_text")
+    texts = read_table(spark, folder, "search_queries").select(text).where(F.col("norm_text").isNotNull())
+    texts = store(texts.groupBy("norm_text").agg(F.count("*").alias("searches")), "search_texts")
+    vectors = term_vectors(texts, ["norm_text"], "norm_text", stops).where(F.col("n_terms") > 0)
+    vectors = store(vectors.select("norm_text", "norm_sq", F.array_sort("terms").alias("terms")), "text_vectors")
+    groups = vectors.groupBy("terms", "norm_sq").agg(F.min("norm_text").alias("group"))
+    qterms = store(query_terms(groups, "group"), "text_terms")
+    products = store(catalog(spark, folder), "products")
+    answers = vectors.join(groups, ["terms", "norm_sq"]).select("norm_text", "group")
+    for version, ascii_only in (("", False), ("_ascii", True)):
+        analysed = product_vectors(products, stops, ascii_only=ascii_only)
+        best = best_products(analysed, qterms, "group", k).groupBy("group").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "id")))["id"].alias(f"best{version}"))
+        found = found_products(analysed, qterms, "group").withColumnRenamed("found", f"found{version}")
+        answers = answers.join(found, "group", "left").join(best, "group", "left")
+    none, nothing = F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
+    answers = answers.select("norm_text", *(F.coalesce(c, none).alias(c) for c in ("found", "found_ascii")),
+                             *(F.coalesce(c, nothing).alias(c) for c in ("best", "best_ascii")))
+    return answers.where((F.col("found") > 0) | (F.col("found_ascii") > 0)).join(texts, "norm_text").select(
+        "norm_text", "searches", "found", "found_ascii", F.size(F.array_intersect("best", "best_ascii")).alias("shared_top20"),
+        (F.col("best") == F.col("best_ascii")).alias("same_top20"))
+
+
 def query_zero_results(spark: SparkSession, folder: str) -> DataFrame:
     """Queries that retrieve nothing: 'empty' vectors, or terms found in no product."""
     stops = stop_words(spark, folder)
