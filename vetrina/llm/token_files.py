@@ -13,6 +13,7 @@ Repeated rows are stored as often as they occur.  An empty table gives no parts.
 
 from __future__ import annotations
 
+import json
 import os
 import posixpath
 import re
@@ -33,6 +34,14 @@ from vetrina.sources.tables import read_table
 #: Stretches without white space: tokens never cross it, so each distinct stretch is encoded once.
 STRETCHES = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
 
+#: How lower-case word vocabularies cut a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+#: Texts in Latin letters, digits and common signs.  Their words can be told apart after lower-casing
+#: them here, as the word vocabulary does; other texts are cut at white space only.
+LATIN = re.compile("[\x00-\x7f\xa1-\xa9\xab\xac\xae-\xb1\xb4\xb6-\xb8\xbb\xbf-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e\u20ac]*")
+LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9]|[^\t-\r a-z\xdf-\xf6\xf8-\u017f0-9]+")
+
 #: Distinct stretches remembered by one Python worker; beyond it the memory starts afresh.
 REMEMBERED_STRETCHES = 900_000
 
@@ -64,17 +73,41 @@ class StretchEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.kind, self.known = Tokenizer.from_str(definition), kind, {}
+        parsed = json.loads(definition)
+        self.added = [token["content"] for token in parsed["added_tokens"]]
+        cut = [part.get("pattern", {}).get("Regex") for part in (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        lowered = {"type": "Lowercase"} in (parsed["normalizer"] or {}).get("normalizers", [])
+        self.by_words = lowered and cut[:1] == [WORD_PATTERN] and parsed["model"].get("end_of_word_suffix") == "</w>"
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in parsed["model"]["vocab"].items() if token.endswith("</w>")]] = True
+
+    def in_words(self, text: str) -> bool:
+        """Whether ``LATIN_WORDS`` cuts a text as the tokenizer does."""
+        return self.by_words and bool(LATIN.fullmatch(text)) and not any(token in text for token in self.added)
+
+    def learn_words(self, words: list[str]) -> None:
+        """Encode many words as one text; each word's last token is one that ends words."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, self.kind)
+        borders = (np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize
+        encoded, start = ids.tobytes(), 0
+        for word, end in zip(words, borders.tolist(), strict=True):
+            self.known[word] = encoded[start:end]
+            start = end
+
+    def learn_stretches(self, stretches: list[str]) -> None:
+        for stretch, encoding in zip(stretches, self.tokenizer.encode_batch(stretches, add_special_tokens=False)):
+            self.known[stretch] = np.array(encoding.ids, self.kind).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_STRETCHES:
             self.known.clear()
-        found = [STRETCHES.findall(text) for text in texts]
-        new = list({s for stretches in found for s in stretches if s not in self.known})
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for stretch, encoding in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.known[stretch] = np.array(encoding.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in found]
+        in_words = [self.in_words(text) for text in texts]
+        found = [LATIN_WORDS.findall(text.lower()) if latin else STRETCHES.findall(text) for latin, text in zip(in_words, texts)]
+        for latin, learn in ((True, self.learn_words), (False, self.learn_stretches)):
+            new = list({s for i, pieces in zip(in_words, found) if i == latin for s in pieces if s not in self.known})
+            for start in range(0, len(new), 10_000):
+                learn(new[start:start + 10_000])
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in found]
 
 
 _encoders: dict[int, StretchEncoder] = {}
