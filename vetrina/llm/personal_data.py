@@ -4,7 +4,8 @@ Patterns find the protected entities: e-mail and IP addresses, card and phone nu
 of the documents that hold them are then judged by what the whole corpus says: a term whose
 documents are mostly those of one entity reveals that entity even where the entity itself is
 masked.  The measure is their pointwise mutual information, as a share of the information that the
-entity carries.  Terms at or above a threshold are masked as well.
+entity carries.  Terms at or above a threshold are masked as well, if they meet the entity more
+often than chance explains: with so many pairs of terms and entities, some meet by chance alone.
 
 Most entities are too rare to be judged alone, so each also counts for its origin: the domain of an
 e-mail address, the network of an IP address, the issuer of a card, the area of a phone number.  A
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetrina.llm.tables import sized, text_key
+from vetrina.llm.tables import sized, text_key, with_names_apart
 from vetrina.operators.clusters import connected_components
 from vetrina.session import materialise
 from vetrina.sources.tables import read_table
@@ -47,6 +48,9 @@ PASSAGES = 16
 #: The share of an entity's information from which on a term gives it away.
 DISCLOSURE = 0.8
 
+#: The chance, over all pairs of terms and entities together, that any term is taken wrongly.
+FALSE_ALARM = 0.01
+
 
 def passes_luhn(number: Column) -> Column:
     digits = F.regexp_extract_all(F.reverse(number), F.lit("[0-9]"), F.lit(0))
@@ -119,6 +123,14 @@ def passages(words: Column) -> Column:
         seed, smallest(found, seed), smallest(found, -seed)))), F.lit(0))
 
 
+def log_chance(met: Column, trials: Column, share: Column) -> Column:
+    """An upper bound (Chernoff's) for the logarithm of the chance that something with a ``share`` of all
+    documents turns up in ``met`` or more of ``trials`` contexts."""
+    part = met / trials
+    missed = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - share))).otherwise(0)
+    return F.when(part > share, -trials * (part * F.log(part / share) + missed)).otherwise(0)
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms that give an entity away, from ``docs`` with their ``entities``.
 
@@ -147,14 +159,23 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     used = materialise(
         docs.select(F.explode(F.array_distinct(terms(text))).alias("term"))
         .join(sized(candidates), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_count")), "term_counts")
-    log_all = F.log(F.lit(float(max(docs.count(), 2))))
+    trials = each.join(sized(contexts), "row").groupBy("entity").agg(F.count_distinct("context").alias("trials"))
+    pairs = entities.count() * holding.select(F.explode("terms").alias("term")).distinct().count()
+    all_docs = float(max(docs.count(), 2))
+    log_all = F.log(F.lit(all_docs))
     shared = F.log("together") + log_all - F.log("term_count") - F.log("entity_count")
     told = shared / F.greatest(log_all - F.log("entity_count"), F.lit(1e-9))
-    return materialise(shared_terms.join(used, "term").where(told >= DISCLOSURE).select("term").distinct(), "disclosing_terms")
+    chance = log_chance(F.col("contexts"), F.col("trials"), F.col("term_count") / all_docs) + F.log(F.lit(float(max(pairs, 1))))
+    telling = shared_terms.join(used, "term").join(trials, "entity").where((told >= DISCLOSURE) & (chance <= F.log(F.lit(FALSE_ALARM))))
+    return materialise(telling.select("term").distinct(), "disclosing_terms")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``entities`` and ``revealing``: the spans of entities, and of terms that give them away."""
+    return with_names_apart(docs, ["text"], with_spans, ["entities", "revealing"])
+
+
+def with_spans(docs: DataFrame) -> DataFrame:
     found = find_entities(docs)
     giving_away = disclosing_terms(found)
     text = F.coalesce("text", F.lit(""))
@@ -178,14 +199,18 @@ def by_start(a: Column, b: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each entity in ``text`` replaced by its kind, and each revealing term by ``[term]``."""
-    found = find_personal_data(docs)
+    return with_names_apart(docs, ["text"], with_masks)
+
+
+def with_masks(docs: DataFrame) -> DataFrame:
+    found = with_spans(docs)
     ordered = F.array_sort(F.concat("entities", "revealing"), by_start)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     masked = F.aggregate(ordered, start, lambda done, span: F.when(span["start"] < done["at"], done).otherwise(F.struct(
         F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]),
                  F.lit("["), span["kind"], F.lit("]")).alias("text"), span["end"].alias("at"))),
         lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))))
-    return found.withColumn("text", F.when(F.size(ordered) > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+    return found.withColumn("text", F.when(F.size(ordered) > 0, masked).otherwise(F.col("text")))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
