@@ -1,7 +1,7 @@
 """Cleaning texts line by line, and rejecting those that lose too much.
 
 Each line is judged first, on its own: lines that are short or full of boilerplate phrases, rows of
-menu entries, and lines whose words are mostly followed by signs are removed.  A text is rejected if what is removed is
+menu entries or menus with an entry a line, and lines whose words are mostly followed by signs are removed.  A text is rejected if what is removed is
 more than a set share of it, or if the whole text is too short or repeats itself too much.
 
 Null texts count as empty and are rejected.  Repeated texts get equal verdicts, extra columns are
@@ -10,9 +10,12 @@ passed on, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetrina.llm.tables import with_names_apart
 from vetrina.sources.tables import read_table
 
 BLANKS = " \t\n\u000b\f\r"
@@ -31,6 +34,10 @@ SHORT_LINE, BOILERPLATE_SHARE = 20, 0.2
 #: So many of these signs between entries make a line a menu.
 MENU_SIGNS, MENU_ENDS = "|»›•", 3
 
+#: Lines of at most so many words that don't end like a sentence; so many of them in a row are a menu.
+ENTRY_WORDS, ENTRIES = 4, 4
+SENTENCE_END = ".!?…:;,。！？；：،؟।\"'”’»)]"
+
 #: Signs after words, per word of a line, from which on the line is no prose.
 SIGNS_PER_WORD = 0.7
 SIGNS = "!?#*$%&|<>=~^_{}"
@@ -61,6 +68,28 @@ def removed(line: Column) -> Column:
     return (held & boilerplate) | (count_of(line, MENU_SIGNS) >= MENU_ENDS) | (signs > words * SIGNS_PER_WORD)
 
 
+def menu_starts(lines: Column) -> Column:
+    """For each line, whether it and the next ones are entries of a menu, whatever the language."""
+    def entry(line: Column) -> Column:
+        trimmed = F.trim(F.translate(line, BLANKS, " " * len(BLANKS)))
+        return (trimmed != "") & (count_of(trimmed, " ") < ENTRY_WORDS) & ~F.lit(SENTENCE_END).contains(F.right(trimmed, F.lit(1)))
+
+    def starts(entries: Column) -> Column:
+        return F.transform(entries, lambda own, i: reduce(
+            lambda all_before, n: all_before & F.coalesce(F.get(entries, i + n), F.lit(False)), range(1, ENTRIES), own))
+
+    return bound(F.transform(lines, entry), starts)
+
+
+def kept_lines(lines: Column) -> Column:
+    """The lines that fail no rule."""
+    def in_menu(starts: Column, at: Column) -> Column:
+        return F.exists(F.sequence(F.greatest(at - (ENTRIES - 1), F.lit(0)), at), lambda start: F.get(starts, start))
+
+    return bound(menu_starts(lines), lambda starts: F.filter(
+        lines, lambda line, i: ~removed(line) & ~(F.exists(starts, lambda start: start) & in_menu(starts, i))))
+
+
 def repeated_words(hashes: str) -> Column:
     """Words inside three-word windows that occur twice or more, from the hashes of a text's words.
 
@@ -90,6 +119,11 @@ def bound(value: Column, use) -> Column:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with their measures, ``cleaned_text`` and the verdict ``kept``."""
+    return with_names_apart(docs, ["text"], with_verdicts, [
+        "word_chars", "n_symbols", "n_words", "n_repeat_words", "n_dup_lines", "cleaned_text", "base_failed", "kept"])
+
+
+def with_verdicts(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     measured = docs.withColumns({
         "word_hashes": F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word)),
@@ -101,7 +135,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
         "n_words": F.size("word_hashes").cast("bigint"),
         "n_repeat_words": repeated_words("word_hashes").cast("bigint"),
         "n_dup_lines": bound(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
-        "kept_lines": F.filter("lines", lambda line: ~removed(line))})
+        "kept_lines": kept_lines(F.col("lines"))})
     cleaned = judged.withColumn("cleaned_text", F.array_join("kept_lines", "\n"))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     enough = F.char_length("cleaned_text") >= (1 - MOST_REMOVED) * F.char_length(text)
