@@ -19,7 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetrina.llm.tables import sized, text_key
+from vetrina.llm.tables import sized, text_key, with_names_apart
 from vetrina.session import materialise
 from vetrina.sources.tables import read_table
 
@@ -84,14 +84,18 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             window.alias("window"), at.alias("at"), F.lit(length).alias("length")))
 
     stored = materialise(items.select("item_id", "length", F.explode(F.array_distinct("windows")).alias("window")), "benchmark_places")
-    hits = (
+    searched = materialise(stored.select("window", "length").distinct(), "different_windows")
+    hits = materialise(
         hashed.join(sized(touched), "text_key", "left_semi").select("text_key", F.inline(F.concat(*map(places, [*short, WINDOW]))))
-        .join(sized(stored), ["window", "length"])
-        .groupBy("text_key").agg(F.collect_set(F.struct("at", "length")).alias("hits"),
-                                 F.collect_set(F.col("item_id").cast("string")).alias("items")))
+        .join(sized(searched), ["window", "length"], "left_semi"), "benchmark_hits")
     covered = F.flatten(F.transform("hits", lambda hit: F.sequence(hit["at"], hit["at"] + hit["length"] - 1)))
-    return materialise(hits.select("text_key", F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
-                                    F.sort_array("items").alias("items")), "contaminated_texts")
+    words = hits.groupBy("text_key").agg(F.collect_set(F.struct("at", "length")).alias("hits")).select(
+        "text_key", F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"))
+    items_of_texts = (
+        hits.select("text_key", "window", "length").distinct().join(sized(stored), ["window", "length"])
+        .select("text_key", F.col("item_id").cast("string").alias("item")).distinct()
+        .groupBy("text_key").agg(F.sort_array(F.collect_list("item")).alias("items")))
+    return materialise(words.join(items_of_texts, "text_key"), "contaminated_texts")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -106,8 +110,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a window of a benchmark item."""
     found = contaminated_texts(docs, benchmark).select("text_key")
-    keyed = docs.withColumn("text_key", text_key(F.coalesce("text", F.lit(""))))
-    return keyed.join(sized(found), "text_key", "left_anti").select(docs.columns)
+    return with_names_apart(docs, ["text"], lambda own: own.withColumn(
+        "text_key", text_key(F.coalesce("text", F.lit("")))).join(sized(found), "text_key", "left_anti"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
