@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetrina.llm.tables import sized
+from vetrina.llm.tables import sized, with_names_apart
 from vetrina.operators.clusters import connected_components
 from vetrina.session import materialise, ship_package
 from vetrina.sources.tables import read_table
@@ -247,6 +247,10 @@ def in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with ``row``, a number of its own, its ``class`` (the smallest row in it), and
     ``links``: how many different texts it is linked to directly."""
+    return with_names_apart(docs, ["text"], with_classes, ["row", "class", "links"])
+
+
+def with_classes(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = materialise(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
     sketches = materialise(docs.select("row", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
@@ -297,7 +301,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` without those that are similar to an earlier one: the first row of each class stays."""
-    return similar_texts(docs).where(F.col("row") == F.col("class")).select(docs.columns)
+    return with_names_apart(docs, ["text"], lambda own: with_classes(own).where(F.col("row") == F.col("class")))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
