@@ -1,5 +1,6 @@
 """Each operator on small made-up rows, odd ones included, against direct computations."""
 
+import zlib
 
 import numpy as np
 import pytest
@@ -58,6 +59,17 @@ def test_token_files_round_trip(spark, docs, no_docs, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_word_ids_of_unusual_signs_equal_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    definition = bpe_trie.tokenizer_file("word_bpe_49k.json")
+    # Made-up texts: every character of the first blocks beside letters, special tokens in both cases, and contractions.
+    texts = [f"{chr(c)}A{chr(c)}'s 'LL {chr(c)}" for c in range(0x2100)] + ["ΑΣ <|ENDOFTEXT|> <|endoftext|>a", "('s don'T İ ŉ x² ‘q’ — €"]
+    got = token_files.StretchEncoder(definition, np.dtype("<u4")).encode(texts)
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [e.ids for e in expected]
+
+
 def test_shards_are_level_and_gapless(spark, docs, no_docs):
     records = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), (F.col("id") % 90 + 1).alias("bytes"))
     rows = sharding.assign_shards(records, "doc_id", "bytes", 7).collect()
@@ -130,6 +142,26 @@ def test_archives_hold_each_payload_once(spark, tmp_path):
         (1, "revisit", 2), (2, "response", None), (2, "revisit", 2)]
 
 
+def test_archives_are_rolled_by_size_and_have_a_member_for_each_record(spark, tmp_path):
+    random = np.random.default_rng(5)
+    pages = [(i, "u", "".join(map(chr, random.integers(40, 120, 5_000 if i else 90_000)))) for i in range(20)]
+    frame = spark.createDataFrame([*pages, (99, "v", pages[0][2])], "page_id long, url string, html string")
+    web_archive.write_archives(frame, str(tmp_path / "w"), file_bytes=20_000)
+    files = sorted((tmp_path / "w" / "responses").glob("*.warc.gz"))
+    assert len(files) > 4 and sum(f.stat().st_size > 20_000 for f in files) == 1
+    for file in files:
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            record = member.decompress(data)
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") and record.count(b"WARC-Type") == 1
+            data = member.unused_data
+    rows = web_archive.read_archives(spark, str(tmp_path / "w")).collect()
+    assert {r["page_id"]: r["payload"] for r in rows} == {i: html for i, _, html in pages[1:]} | {0: None, 99: pages[0][2]}
+    web_archive.write_archives(frame.limit(0), str(tmp_path / "none"))
+    assert web_archive.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_similar_texts_are_one_class(spark, docs, no_docs):
     rows = similar_texts.similar_texts(docs).collect()
     classes = {}
@@ -195,6 +227,35 @@ def test_terms_far_from_the_rare_addresses_of_one_domain_are_masked(spark):
     assert all("quillfeather" in t and "[ip]" in t for t in masked[4:16])
 
 
+def test_words_that_meet_an_address_by_chance_are_not_masked(spark):
+    # Made-up: random rare words among many addresses of a few domains.
+    random = np.random.default_rng(11)
+    words = ["".join(random.choice(list("abcdefghij"), 5)) for _ in range(1500)]
+    texts = [" ".join(random.choice(words, 40)) + (f" u{i}@host{i % 9}.example" if i % 4 == 0 else "") for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert personal_data.mask_personal_data(docs).where("text like '%[term]%'").count() == 0
+
+
+def test_menus_with_an_entry_a_line_are_removed(spark):
+    prose = "\n".join(" ".join(WORDS[i:i + 20]) + "." for i in range(0, 100, 20))
+    menu = "Startseite\nÜber uns\nНовости\nContacto y ayuda\n"
+    texts = [menu + prose, prose + "\nA title\n\nAnother title\n" + prose, "\n".join(["Yes.", "No.", "Why so.", "So be it."] * 20)]
+    rows = line_quality.clean_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["cleaned_text"] for r in rows.orderBy("doc_id").collect()] == [prose, *texts[1:]]
+
+
+def test_filters_keep_further_columns_whatever_their_names(spark, small):
+    names = ["score", "row", "class", "links", "entities", "revealing", "text_key", "held_terms", "lines", "column_1"]
+    rows = [(1, PROSE, *names), (2, "Write to a@b.example", *names), (3, None, *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names]).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small)
+        assert kept.columns == docs.columns
+        assert sorted(tuple(r[n] for n in names) for r in kept.collect()) == [tuple(names)] * 3
+        assert stage(spark, docs.limit(0), small).count() == 0
+    assert line_quality.clean_documents(docs).select(names).distinct().count() == 1
+
+
 def test_lines_are_judged_first(spark, docs, no_docs):
     good = "\n".join(" ".join(WORDS[i:i + 20]) + "." for i in range(0, 100, 20))
     texts = [good, good + "\nHome | News | Shop | About", good.replace(" ", "!! "), "too short", None, " ".join(["same"] * 99)]
