@@ -4,6 +4,10 @@ Toxic documents go, one document of each group of similar ones stays, documents
 benchmark passages go, personal data is masked, and the rest is encoded.  Each stage is a
 function of (session, documents, folder of tables), and ``run`` stores what each one returns
 before the next one reads it.
+
+Null texts count as empty and stay, unless another empty text is there already.  Repeated rows are
+copies, of which one stays.  Further columns of the documents come through all filters unchanged,
+whatever their names.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetrina.llm import bpe_trie, decontamination, personal_data, similar_texts, toxicity
+from vetrina.llm.tables import with_names_apart
 from vetrina.session import materialise
 from vetrina.sources.tables import read_table
 
@@ -19,7 +24,7 @@ from vetrina.sources.tables import read_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose toxicity score is below one half."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_documents(docs, model).where(F.col("score") < 0.5).select(docs.columns)
+    return with_names_apart(docs, ["text"], lambda own: toxicity.score_documents(own, model).where(F.col("score") < 0.5))
 
 
 def remove_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
