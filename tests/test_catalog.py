@@ -1,11 +1,15 @@
 import math
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from vetrina.operators import catalog as cat
+from vetrina.operators import vector_blocks
 from vetrina.operators.analysis import term_vectors
 from vetrina.operators.index import postings
+from vetrina.operators.near_duplicates import near_duplicate_pairs
+from vetrina.operators.similar import similar_top_k
 from vetrina.plans import catalog as jobs
 from vetrina.plans.common import stop_words
 from vetrina.sources.tables import read_table
@@ -133,3 +137,28 @@ def test_similar_products_equal_brute_force(spark, small):
     got = {(r["line_id"], r["rank"]): (r["neighbour_line_id"], round(r["cos_sim"], 6))
            for r in jobs.similar_products_top10(spark, small).collect()}
     assert got == want
+
+
+def test_blocks_find_every_pair_whatever_their_size(spark, monkeypatch):
+    """Tied scores, vectors without shared terms and blocks of a few vectors or of none."""
+    draw = random.Random(5)
+    vectors = {i: {f"t{draw.randrange(12)}": draw.randint(1, 3) for _ in range(draw.randint(1, 6))} for i in range(60)}
+    vectors |= {60: vectors[3], 61: vectors[3], 62: {"alone": 2}, 63: {}}
+    rows = [(i, [(t, n) for t, n in v.items()]) for i, v in vectors.items()]
+    df = spark.createDataFrame(rows, "line_id long, terms array<struct<term:string,tf:bigint>>")
+
+    def cosine(a, b):
+        norms = math.sqrt(sum(n * n for n in a.values())) * math.sqrt(sum(n * n for n in b.values()))
+        return round(sum(n * b.get(t, 0) for t, n in a.items()) / norms, 6) if norms else 0
+
+    expected = {}
+    for i, mine in vectors.items():
+        others = sorted((-cosine(mine, v), j) for j, v in vectors.items() if j != i and cosine(mine, v) > 0)
+        expected |= {(i, rank): (j, -score) for rank, (score, j) in enumerate(others[:10], 1)}
+    close = {(i, j) for i in vectors for j in vectors if i < j and cosine(vectors[i], vectors[j]) >= 0.9}
+    for block in (4096, 7):
+        monkeypatch.setattr(vector_blocks, "BLOCK", block)
+        got = {(r["line_id"], r["rank"]): (r["neighbour_line_id"], round(r["cos_sim"], 6)) for r in similar_top_k(df).collect()}
+        assert got == expected
+        pairs = [(r["line_id_a"], r["line_id_b"]) for r in near_duplicate_pairs(df).collect()]
+        assert len(pairs) == len(close) and set(pairs) == close

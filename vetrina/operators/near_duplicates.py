@@ -6,10 +6,10 @@
    first.  A vector's prefix ends where the terms after it are too light to reach the threshold
    on their own.  Two vectors that reach it share a term of both prefixes: otherwise all that
    they share would lie after the prefix that ends first.
-3. Vectors that share a prefix term are compared exactly.
+3. Vectors that share a prefix term are compared exactly, in blocks: a term in the prefixes of many
+   vectors is dealt over many tasks, and only pairs that reach the threshold leave them.
 
-At 0.9 a prefix holds about a fifth of a vector's squared weight, in its rarest terms, so the
-groups stay small however large the catalogue and however frequent its common terms are.
+At 0.9 a prefix holds about a fifth of a vector's squared weight, in its rarest terms.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vetrina.functions.vectors import cosine, norm_sq
+from vetrina.functions.vectors import norm_sq
+from vetrina.operators.vector_blocks import blocks_for, compare_in_blocks
 from vetrina.session import materialise
 
 
@@ -42,12 +43,9 @@ def near_duplicate_pairs(vectors: DataFrame, key: str = "line_id", threshold: fl
     distinct = materialise(reps.select("rep", F.col("sig").alias("terms")), "near_duplicate_reps")
 
     prefix = materialise(prefixes(distinct, threshold), "near_duplicate_prefixes")
-    candidates = prefix.withColumnRenamed("rep", "ra").join(prefix.withColumnRenamed("rep", "rb"), "term") \
-        .where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
-    ta = distinct.select(F.col("rep").alias("ra"), F.col("terms").alias("qa"))
-    tb = distinct.select(F.col("rep").alias("rb"), F.col("terms").alias("qb"))
-    scored = candidates.join(ta, "ra").join(tb, "rb").select("ra", "rb", cosine("qa", "qb").alias("cos_sim"))
-    close = scored.where(F.col("cos_sim") >= threshold)
+    sizes = prefix.groupBy("term").agg(blocks_for(F.count(F.lit(1))).alias("blocks"))
+    close = compare_in_blocks(prefix.join(sizes, "term").join(distinct, "rep"), "term", least=threshold) \
+        .where(F.col("a") < F.col("b")).dropDuplicates(["a", "b"]).withColumnsRenamed({"a": "ra", "b": "rb"})
 
     ma = members.select(F.col(key).alias("ka"), F.col("rep").alias("ra"))
     mb = members.select(F.col(key).alias("kb"), F.col("rep").alias("rb"))
