@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vetrina.sources.versioned import PARTS, part_of
 from vetrina.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -79,3 +80,21 @@ def test_heavy_hitters_keep_frequent_texts(spark, tmp_path):
     got = {r["norm_text"]: r["est_count"] for r in jobs.heavy_hitters(spark, out, share=0.2, error=0.0909).collect()}
     assert set(got) == {"pc", "mouse"}
     assert 40 - 100 / 11 <= got["pc"] <= 40 and 25 - 100 / 11 <= got["mouse"] <= 25
+
+
+def test_answers_read_only_the_parts_of_their_terms(spark, tmp_path):
+    index, out = tmp_path / "index", str(tmp_path / "out")
+    posts = [("mou", 1, 1, 1), ("mou", 2, 1, 2), ("cav", 2, 1, 2), ("cav", 3, 2, 4)]
+    jobs.write_answer_index(spark.createDataFrame(posts, "term string, id long, tf long, norm_sq long"), str(index))
+    needed = {r["part"] for r in spark.createDataFrame([("mou",), ("cav",), ("tastier",)], "term string")
+              .select(part_of("term").alias("part")).collect()}
+    for part in set(range(PARTS)) - needed:
+        (index / f"part={part}").mkdir(exist_ok=True)
+        (index / f"part={part}" / "broken.parquet").write_text("made up for the test: any reader of this file fails")
+    schema = "query_id bigint, query_text string, submitted_at timestamp"
+    batches = [[(1, "mouse", _t(1)), (2, None, _t(1))], [(3, "Mouse", _t(1)), (4, "cavo mouse", _t(1)), (5, "tastiera", _t(1))], []]
+    _feed(spark, schema, batches, str(tmp_path / "in"), out, lambda s, o: jobs.query_answers_stream(s, str(index), [], o))
+    rows = spark.read.parquet(f"{out}/answers").orderBy("query_id", "rank").collect()
+    mouse = [(1, 1, 1.0), (2, 2, 0.707107)]
+    assert [(r["query_id"], r["rank"], r["id"], round(r["cos_sim"], 6)) for r in rows] == \
+        [(q, *hit) for q in (1, 3) for hit in mouse] + [(4, 1, 2, 1.0), (4, 2, 1, 0.707107), (4, 3, 3, 0.707107)]

@@ -93,19 +93,32 @@ def index_append_stream(lines: DataFrame, stop_words: list[str], folder: str, **
 # Queries -> answers
 # --------------------------------------------------------------------------------------------
 
-def query_answers_stream(queries: DataFrame, index_postings: str, stop_words: list[str], folder: str,
-                         k: int = 20, **kw) -> StreamingQuery:
-    """Answer arriving queries against stored postings; each query's top ``k`` rows are written
-    once to ``folder/answers``."""
+_ANSWER_INDEX = "term string, id bigint, tf bigint, norm_sq bigint, part int"
+
+
+def write_answer_index(posts: DataFrame, path: str, parts: int = PARTS) -> None:
+    """Store postings in parts by term, so that a batch of queries reads only the parts of its terms.
+
+    The postings of a frequent term are spread over several files by document.
+    """
+    posts.withColumn("part", part_of("term", parts)).repartitionByRange("part", "term", "id") \
+        .sortWithinPartitions("part", "term", "id").write.partitionBy("part").parquet(path)
+
+
+def query_answers_stream(queries: DataFrame, answer_index: str, stop_words: list[str], folder: str,
+                         k: int = 20, parts: int = PARTS, **kw) -> StreamingQuery:
+    """Answer arriving queries against the index that ``write_answer_index`` stored in as many
+    ``parts``; each query's top ``k`` rows are written once to ``folder/answers``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         qv = term_vectors(batch.select("query_id", "query_text"), ["query_id"], "query_text", stop_words)
-        keyed = qv.where(F.col("n_terms") > 0).withColumn("sig", F.array_sort("terms"))
+        keyed = store(qv.where(F.col("n_terms") > 0).withColumn("sig", F.array_sort("terms")), "arrived_queries")
         groups = keyed.groupBy("sig", "norm_sq").agg(F.min("query_id").alias("gid"))
         members = keyed.select("query_id", "sig").join(groups.select("sig", "gid"), "sig")
         gterms = query_terms(groups.select("gid", "norm_sq", F.col("sig").alias("terms")), "gid")
-        scored = score_candidates(spark.read.parquet(index_postings), gterms, "gid")
-        top = top_k_per_query(scored, "gid", k).join(members, "gid")
+        needed = parts_in(keyed.select(F.inline("terms")).select(part_of("term", parts).alias("part")))
+        index = spark.read.schema(_ANSWER_INDEX).parquet(answer_index).where(F.col("part").isin(needed)).drop("part")
+        top = top_k_per_query(score_candidates(index, gterms, "gid"), "gid", k).join(members, "gid")
         write_batch(top.select("query_id", F.col("rank").cast("int").alias("rank"), "id", "cos_sim"),
                     f"{folder}/answers", batch_id)
 
