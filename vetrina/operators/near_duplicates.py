@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetrina.functions.vectors import norm_sq
-from vetrina.operators.vector_blocks import blocks_for, compare_in_blocks
+from vetrina.operators.vector_blocks import compare_in_blocks
 from vetrina.session import materialise
 
 
@@ -43,8 +43,8 @@ def near_duplicate_pairs(vectors: DataFrame, key: str = "line_id", threshold: fl
     distinct = materialise(reps.select("rep", F.col("sig").alias("terms")), "near_duplicate_reps")
 
     prefix = materialise(prefixes(distinct, threshold), "near_duplicate_prefixes")
-    sizes = prefix.groupBy("term").agg(blocks_for(F.count(F.lit(1))).alias("blocks"))
-    close = compare_in_blocks(prefix.join(sizes, "term").join(distinct, "rep"), "term", least=threshold) \
+    by_term = prefix.withColumnRenamed("term", "shared").join(distinct, "rep")
+    close = compare_in_blocks(by_term, by_term, "shared", least=threshold) \
         .where(F.col("a") < F.col("b")).dropDuplicates(["a", "b"]).withColumnsRenamed({"a": "ra", "b": "rb"})
 
     ma = members.select(F.col(key).alias("ka"), F.col("rep").alias("ra"))
