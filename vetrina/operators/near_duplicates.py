@@ -44,8 +44,8 @@ def near_duplicate_pairs(vectors: DataFrame, key: str = "line_id", threshold: fl
 
     prefix = materialise(prefixes(distinct, threshold), "near_duplicate_prefixes")
     by_term = prefix.withColumnRenamed("term", "shared").join(distinct, "rep")
-    close = compare_in_blocks(by_term, by_term, "shared", least=threshold) \
-        .where(F.col("a") < F.col("b")).dropDuplicates(["a", "b"]).withColumnsRenamed({"a": "ra", "b": "rb"})
+    close = compare_in_blocks(by_term, by_term, "shared", least=threshold, once=True).where(F.col("a") != F.col("b")) \
+        .select(F.least("a", "b").alias("ra"), F.greatest("a", "b").alias("rb"), "cos_sim").dropDuplicates(["ra", "rb"])
 
     ma = members.select(F.col(key).alias("ka"), F.col("rep").alias("ra"))
     mb = members.select(F.col(key).alias("kb"), F.col("rep").alias("rb"))
