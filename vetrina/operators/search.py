@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from vetrina.functions.vectors import cosine_from_parts
 from vetrina.operators.ordering import number_rows
+from vetrina.operators.vector_blocks import compare_in_blocks
+from vetrina.session import materialise
 
 RESULT_COLUMNS = ["rank", "cos_sim", "id", "description", "price", "prime", "stars", "terms", "link"]
 
@@ -21,31 +23,6 @@ def score_order(score: str = "cos_sim", key: str = "id") -> list[Column]:
     return [F.round(F.col(score), 6).desc(), F.col(key).asc()]
 
 
-def query_terms(query_vectors: DataFrame, query_col: str) -> DataFrame:
-    """One row per query and term: query key, term, qtf, q_norm_sq."""
-    return (query_vectors.where(F.size("terms") > 0)
-            .select(query_col, F.col("norm_sq").alias("q_norm_sq"), F.inline("terms"))
-            .withColumnRenamed("tf", "qtf"))
-
-
-def score_candidates(posts: DataFrame, qterms: DataFrame, query_col: str, doc_col: str = "id",
-                     broadcast_queries: bool = False) -> DataFrame:
-    """Join postings with query terms on term and score every (query, document) pair.
-
-    Returns query key, doc key, ``dot``, ``matched_terms`` and ``cos_sim``.  With many queries
-    the join is left to the planner (AQE splits hot terms); a single query's terms are at most
-    the term cap, so they may be broadcast.
-    """
-    q = F.broadcast(qterms) if broadcast_queries else qterms
-    joined = posts.join(q, "term")
-    agg = joined.groupBy(query_col, doc_col, "q_norm_sq", "norm_sq").agg(
-        F.sum(F.col("tf") * F.col("qtf")).alias("dot"),
-        F.count(F.lit(1)).cast("int").alias("matched_terms"),
-    )
-    return agg.select(query_col, doc_col, "dot", "matched_terms",
-                      cosine_from_parts("dot", "q_norm_sq", "norm_sq").alias("cos_sim"))
-
-
 def score_single_query(posts: DataFrame, qvector: list[tuple[str, int]], q_norm_sq: int,
                        doc_col: str = "id") -> DataFrame:
     """Score documents against one query vector held as literals (at most the term cap).
@@ -84,6 +61,27 @@ def top_k_per_query(scored: DataFrame, query_col: str, k: int, key: str = "id")
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored distinct vectors (``rep``, the smallest product id, and ``terms``) and the products (``rep``, ``id``)."""
+    keyed = vectors.where(F.size("terms") > 0).select("id", F.array_sort("terms").alias("terms"))
+    distinct = materialise(keyed.groupBy("terms").agg(F.min("id").alias("rep")), "distinct_vectors")
+    return distinct, keyed.join(distinct, "terms").select("rep", "id")
+
+
+def best_products(distinct: DataFrame, products: DataFrame, queries: DataFrame, query_col: str, k: int) -> DataFrame:
+    """The ``k`` best products (``id``) of every query, each distinct product vector scored once.
+
+    Products with equal vectors score alike, so the best ``k`` lie in the ``k`` vectors that are
+    best by score and smallest id, and among the first ``k`` products of each.
+    """
+    place = F.row_number().over(Window.partitionBy("rep").orderBy("id"))
+    first = products.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+    pairs = compare_in_blocks(queries.withColumnRenamed(query_col, "rep"), distinct, keep=k)
+    top = top_k_per_query(pairs.select(F.col("a").alias(query_col), F.col("b").alias("id"), "cos_sim"), query_col, k)
+    entries = top.select(query_col, F.col("id").alias("rep"), "cos_sim").join(first, "rep")
+    return top_k_per_query(entries, query_col, k).select(query_col, "rank", "id", "cos_sim")
+
+
 def attach_documents(ranked: DataFrame, *tables: DataFrame, key: str = "id", few: bool = False) -> DataFrame:
     """Join ranked hits with their catalogue rows and vectors and project the result columns.
 

@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vetrina.functions.dates import parse_ymd
 from vetrina.functions.text import normalise_query_text, utc_hour_start
+from vetrina.functions.vectors import norm_sq
 from vetrina.operators import extraction as ex
 from vetrina.operators.analysis import term_vectors
 from vetrina.operators.index import postings
 from vetrina.operators.ordering import max_before
 from vetrina.operators.panel import PANEL_COLUMNS
-from vetrina.operators.search import query_terms, score_candidates, top_k_per_query
+from vetrina.operators.search import best_products, distinct_vectors
 from vetrina.session import materialise as store
 from vetrina.session import ship_package, shuffle_partitions
 from vetrina.sources.catalog_tsv import TSV_OPTIONS
@@ -93,16 +94,17 @@ def index_append_stream(lines: DataFrame, stop_words: list[str], folder: str, **
 # Queries -> answers
 # --------------------------------------------------------------------------------------------
 
-_ANSWER_INDEX = "term string, id bigint, tf bigint, norm_sq bigint, part int"
+_ANSWER_INDEX = "term string, rep bigint, tf bigint, norm_sq bigint, part int"
 
 
 def write_answer_index(posts: DataFrame, path: str, parts: int = PARTS) -> None:
-    """Store postings in parts by term, so that a batch of queries reads only the parts of its terms.
-
-    The postings of a frequent term are spread over several files by document.
-    """
-    posts.withColumn("part", part_of("term", parts)).repartitionByRange("part", "term", "id") \
-        .sortWithinPartitions("part", "term", "id").write.partitionBy("part").parquet(path)
+    """Store the postings of the distinct product vectors in parts by term, so that a batch of queries
+    reads only the parts of its terms, and beside them which products have each vector."""
+    vectors = posts.groupBy("id", "norm_sq").agg(F.collect_list(F.struct("term", "tf")).alias("terms"))
+    distinct, products = distinct_vectors(store(vectors, "indexed_vectors"))
+    products.write.parquet(f"{path}-products")
+    rows = distinct.select("rep", norm_sq("terms").alias("norm_sq"), F.inline("terms")).withColumn("part", part_of("term", parts))
+    rows.repartitionByRange("part", "term", "rep").sortWithinPartitions("part", "term", "rep").write.partitionBy("part").parquet(path)
 
 
 def query_answers_stream(queries: DataFrame, answer_index: str, stop_words: list[str], folder: str,
@@ -112,13 +114,15 @@ def query_answers_stream(queries: DataFrame, answer_index: str, stop_words: list
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         qv = term_vectors(batch.select("query_id", "query_text"), ["query_id"], "query_text", stop_words)
-        keyed = store(qv.where(F.col("n_terms") > 0).withColumn("sig", F.array_sort("terms")), "arrived_queries")
-        groups = keyed.groupBy("sig", "norm_sq").agg(F.min("query_id").alias("gid"))
-        members = keyed.select("query_id", "sig").join(groups.select("sig", "gid"), "sig")
-        gterms = query_terms(groups.select("gid", "norm_sq", F.col("sig").alias("terms")), "gid")
-        needed = parts_in(keyed.select(F.inline("terms")).select(part_of("term", parts).alias("part")))
-        index = spark.read.schema(_ANSWER_INDEX).parquet(answer_index).where(F.col("part").isin(needed)).drop("part")
-        top = top_k_per_query(score_candidates(index, gterms, "gid"), "gid", k).join(members, "gid")
+        keyed = store(qv.where(F.col("n_terms") > 0).select("query_id", F.array_sort("terms").alias("terms")), "arrived_queries")
+        groups = keyed.groupBy("terms").agg(F.min("query_id").alias("gid"))
+        members = keyed.join(groups, "terms").select("query_id", "gid")
+        asked = keyed.select(F.inline("terms")).select("term").distinct()
+        needed = parts_in(asked.select(part_of("term", parts).alias("part")))
+        index = spark.read.schema(_ANSWER_INDEX).parquet(answer_index).where(F.col("part").isin(needed)).join(asked, "term", "left_semi")
+        # A product's other terms count only in its norm.
+        vectors = store(index.groupBy("rep", "norm_sq").agg(F.collect_list(F.struct("term", "tf")).alias("terms")), "asked_vectors")
+        top = best_products(vectors, spark.read.parquet(f"{answer_index}-products"), groups, "gid", k).join(members, "gid")
         write_batch(top.select("query_id", F.col("rank").cast("int").alias("rank"), "id", "cos_sim"),
                     f"{folder}/answers", batch_id)
 
