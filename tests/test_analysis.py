@@ -54,3 +54,11 @@ def test_query_text_is_case_and_space_insensitive(spark):
     a = text_vector(spark, "PC   Portatile\tcon custodia", STOPS).select("terms").first()[0]
     b = text_vector(spark, "pc portatile con custodia", STOPS).select("terms").first()[0]
     assert a == b
+
+
+def test_analysis_shuffles_nothing(spark):
+    """A task's memory must not grow with the number of texts, so texts are analysed where they are read."""
+    df = spark.createDataFrame([(1, "portatile gaming"), (1, "portatile"), (None, "mouse")], "id bigint, text string")
+    analysed = term_vectors(df, ["id"], "text", STOPS)
+    assert "Exchange" not in analysed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(len(r["terms"]) for r in analysed.collect()) == [1, 1, 2]

@@ -55,8 +55,7 @@ def stem_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Every stem of every description with its count and first position, before the cap."""
     stops = stop_words(spark, folder)
-    rows = analysis.token_rows(_lines(spark, folder), ["line_id"], "description", stops)
-    return analysis.term_frequencies(analysis.stemmed_rows(rows, ["line_id"]), ["line_id"])
+    return analysis.term_frequencies(_lines(spark, folder), ["line_id"], "description", stops)
 
 
 def term_vectors(spark: SparkSession, folder: str) -> DataFrame:
