@@ -122,3 +122,18 @@ def test_forecast_uses_only_what_was_loaded_when_the_day_began(spark, small):
     assert {r["Id"]: (r["day"], r["known_day"], r["known_value"], r["label"]) for r in got} == expected and len(got) == len(expected)
     mean = _records(spark, small).where("split = 'train'").agg(F.avg("TargetValue")).first()[0]
     assert sum(abs(r["label"] - r["prediction"]) for r in got) < sum(abs(r["label"] - mean) for r in got)
+
+
+def test_training_is_spread_over_more_tasks_for_more_records(spark, monkeypatch):
+    """Records that come in one partition must not be trained on in one task."""
+    from vetrina.operators import forecast
+
+    rows = [("A" if i % 2 else "B", "T", float(i), float(i % 7), 10, 1.0, float(i)) for i in range(60)]
+    train = spark.createDataFrame(rows, "Country_Region string, Target string, day_number double, PreviousDay double, "
+                                        "Population bigint, Weight double, TargetValue double").coalesce(1)
+    seen = []
+    fit = forecast.DecisionTreeRegressor.fit
+    monkeypatch.setattr(forecast.DecisionTreeRegressor, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    monkeypatch.setattr(forecast, "TASK_RECORDS", 10)
+    forecast.fit_model(train, "weighted_tree")
+    assert seen == [6]
