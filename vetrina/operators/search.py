@@ -62,24 +62,30 @@ def top_k_per_query(scored: DataFrame, query_col: str, k: int, key: str = "id")
 
 
 def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored distinct vectors (``rep``, the smallest product id, and ``terms``) and the products (``rep``, ``id``)."""
+    """The stored distinct vectors (``rep``, the smallest product id, ``terms`` and ``copies``) and the products (``rep``, ``id``)."""
     keyed = vectors.where(F.size("terms") > 0).select("id", F.array_sort("terms").alias("terms"))
-    distinct = materialise(keyed.groupBy("terms").agg(F.min("id").alias("rep")), "distinct_vectors")
+    distinct = materialise(keyed.groupBy("terms").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "distinct_vectors")
     return distinct, keyed.join(distinct, "terms").select("rep", "id")
 
 
-def best_products(distinct: DataFrame, products: DataFrame, queries: DataFrame, query_col: str, k: int) -> DataFrame:
+def best_products(distinct: DataFrame, products: DataFrame, queries: DataFrame, query_col: str, k: int,
+                  count: bool = False) -> DataFrame:
     """The ``k`` best products (``id``) of every query, each distinct product vector scored once.
 
     Products with equal vectors score alike, so the best ``k`` lie in the ``k`` vectors that are
     best by score and smallest id, and among the first ``k`` products of each.
+
+    With ``count`` each row has also ``found``, the number of all products that share a term with the query.
     """
     place = F.row_number().over(Window.partitionBy("rep").orderBy("id"))
     first = products.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
-    pairs = compare_in_blocks(queries.withColumnRenamed(query_col, "rep"), distinct, keep=k)
-    top = top_k_per_query(pairs.select(F.col("a").alias(query_col), F.col("b").alias("id"), "cos_sim"), query_col, k)
+    pairs = compare_in_blocks(queries.withColumnRenamed(query_col, "rep"), distinct if count else distinct.drop("copies"), keep=k, spread=True)
+    pairs = pairs.withColumnsRenamed({"a": query_col, "b": "id"})
+    pairs = materialise(pairs, "best_vectors") if count else pairs
+    top = top_k_per_query(pairs.select(query_col, "id", "cos_sim"), query_col, k)
     entries = top.select(query_col, F.col("id").alias("rep"), "cos_sim").join(first, "rep")
-    return top_k_per_query(entries, query_col, k).select(query_col, "rank", "id", "cos_sim")
+    best = top_k_per_query(entries, query_col, k).select(query_col, "rank", "id", "cos_sim")
+    return best.join(pairs.groupBy(query_col).agg(F.sum("found").alias("found")), query_col) if count else best
 
 
 def attach_documents(ranked: DataFrame, *tables: DataFrame, key: str = "id", few: bool = False) -> DataFrame:
