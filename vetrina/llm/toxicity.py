@@ -49,7 +49,8 @@ TRAINING_DOCUMENTS = 4_800
 #: Signs around a word that are not part of it.
 AROUND_WORDS = " .,;:!?\"'()[]{}<>|*#$%&_-+=/\\~^`"
 
-REMEMBERED_WORDS = 1_000_000
+#: Words whose share a task remembers, before it begins anew; a million of them take some 200 MB.
+REMEMBERED_WORDS = 200_000
 
 
 def subwords(word: str) -> list[int]:
@@ -69,6 +70,8 @@ class Model:
     def text(self, text: str, known: dict[str, float]) -> float:
         """The logit of a text; ``known`` remembers the share of each word."""
         counts = Counter(text.lower().split())
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         total, weights = 0.0, float(NEUTRAL_WORDS)
         for word, count in counts.items():
             share = known.get(word)
@@ -176,8 +179,6 @@ def toxicity(text: Column, model: Model) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, float] = {}
         for texts in batches:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
             scores = np.array([model.text(text, known) for text in texts], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(scores, -700, 700))))
 
