@@ -66,11 +66,12 @@ class VersionedTables:
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
     def change(self, version: int, replace: dict[str, tuple[DataFrame, Iterable[int] | None]],
-               add: dict[str, DataFrame] | None = None) -> None:
+               add: dict[str, DataFrame] | None = None, together: bool = False) -> None:
         """Make ``version``: ``replace`` rewrites the given parts of a table (None: all) with rows
         that carry their number in the column ``part``; ``add`` puts rows into a part of their own.
 
         A table is always changed in the same one of these ways, as both number the parts.
+        ``together`` says that the rows of a part are in one task already, so they needn't be moved.
         """
         files = self._files()
         for name, (_, parts) in replace.items():
@@ -81,8 +82,10 @@ class VersionedTables:
         for name, rows in written.items():
             target = f"{name}/{version}-{uuid.uuid4().hex}"
             columns = self.spark.createDataFrame([], self.schemas[name]).columns
+            rows = rows.select(*columns, "part")
             # Spark splits the files of a large part and gathers small ones.
-            rows.select(*columns, "part").hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.folder}/{target}")
+            rows = rows if together else rows.hint("rebalance", F.col("part"))
+            rows.write.partitionBy("part").parquet(f"{self.folder}/{target}")
             for part in names_in(self.spark, f"{self.folder}/{target}"):
                 if part.startswith("part="):
                     files[name, int(part.removeprefix("part="))] = f"{target}/{part}"

@@ -145,19 +145,18 @@ def panel_revisions_stream(panel: DataFrame, folder: str, parts: int = PARTS, **
     """Merge arriving panel rows into a stored table: one row per Id, the latest load winning, with
     the set of load times seen.  Only the parts that a batch touches are written anew, and readers
     see the batch as a whole or not at all."""
-    def latest(rows: DataFrame, loads: Column) -> DataFrame:
-        last = F.max_by(F.struct(*[c for c in PANEL_COLUMNS if c != "Id"]), F.col("Loaded_At"))
-        return rows.groupBy("Id").agg(last.alias("_r"), loads.alias("loads")).select("Id", "_r.*", "loads")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = panel_tables(batch.sparkSession, folder)
         if tables.version() > batch_id:
             return
-        fresh = store(latest(batch, F.collect_set("Loaded_At")).withColumn("part", part_of("Id", parts)), "arrived_records")
-        touched = parts_in(fresh)
-        both = tables.read("current", touched).unionByName(fresh.drop("part"))
-        merged = latest(both, F.array_distinct(F.flatten(F.collect_list("loads"))))
-        tables.change(batch_id + 1, {"current": (merged.withColumn("part", part_of("Id", parts)), touched)})
+        arrived = batch.withColumn("loads", F.array_compact(F.array("Loaded_At")))
+        touched = parts_in(arrived.select(part_of("Id", parts).alias("part")))
+        both = tables.read("current", touched).unionByName(arrived).withColumn("part", part_of("Id", parts))
+        # The rows of a part are brought together once, for merging them and for writing them.
+        last = F.max_by(F.struct(*[c for c in PANEL_COLUMNS if c != "Id"]), F.col("Loaded_At"))
+        merged = both.repartition(2 * parts, "part").groupBy("part", "Id").agg(
+            last.alias("_r"), F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"))
+        tables.change(batch_id + 1, {"current": (merged.select("part", "Id", "_r.*", "loads"), touched)}, together=True)
 
     return start(panel, handle, folder, **kw)
 
