@@ -1,3 +1,4 @@
+import tracemalloc
 from array import array
 
 from vetrina.llm import toxicity
@@ -9,3 +10,18 @@ def test_remembered_words_are_bounded_within_a_batch(monkeypatch):
     for i in range(50):
         model.text(f"first{i} second{i}", known)
         assert len(known) <= 12
+
+
+def test_training_leaves_texts_and_subwords_out_of_the_driver(spark):
+    # Made-up words, all different, so that training has many subwords to hold.
+    docs = spark.range(1, 121).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 1000), i -> substr(md5(concat(id, '-', i)), 1, 12))) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.subword_logits) == toxicity.BUCKETS
+    assert peak < 16 << 20

@@ -3,7 +3,7 @@
 A word is the bag of its character n-grams and itself, hashed to a fixed number of buckets with
 one vector each; a text is the average of its words, each weighted
 by the logarithm of its count; a linear layer with a softmax scores it.
-Vectors and layer are trained jointly, in numpy, on a bounded sample of labelled documents.
+Vectors and layer are trained jointly, in numpy, by one task on a bounded sample of labelled documents.
 Unseen spellings share most n-grams with the words they imitate, and so most of their score.
 
 Since everything after the vectors is linear, each distinct word has one number, its share of
@@ -159,7 +159,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
-    """Train on labelled documents that are not held out: at most ``most`` / 3 toxic and twice as many others."""
+    """Train on labelled documents that are not held out: at most ``most`` / 3 toxic and twice as many others.
+
+    A task trains on them, so the driver holds the model, but never the texts or their subwords."""
+    ship_package(docs.sparkSession)
     usable = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("label")))
@@ -167,10 +170,22 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> M
     drawn = [usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(share)
              for label, share in ((0, most * 2 // 3), (1, most // 3))]
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).toPandas().sort_values("doc_id"))
-    labels_of_rows = rows["label"].to_numpy(np.int64)
-    stands_for = np.array([sizes.get(label, 0) for label in (0, 1)]) / np.maximum(np.bincount(labels_of_rows, minlength=2), 1)
-    return train(rows["text"].fillna("").tolist(), labels_of_rows, stands_for[labels_of_rows])
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+
+    def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts).sort_values("doc_id")
+        labels_of_rows = rows["label"].to_numpy(np.int64)
+        stands_for = np.array([sizes.get(label, 0) for label in (0, 1)]) / np.maximum(np.bincount(labels_of_rows, minlength=2), 1)
+        model = train(rows["text"].fillna("").tolist(), labels_of_rows, stands_for[labels_of_rows])
+        yield pd.DataFrame({"subword_logits": [model.subword_logits.tobytes()], "constant": [model.constant]})
+
+    found = rows.repartition(1).mapInPandas(trained, "subword_logits binary, constant double").first()
+    if found is None:
+        return train([], np.zeros(0, np.int64), np.zeros(0))
+    return Model(array("f", bytes(found["subword_logits"])), found["constant"])
 
 
 def toxicity(text: Column, model: Model) -> Column:
