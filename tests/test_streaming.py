@@ -98,3 +98,14 @@ def test_answers_read_only_the_parts_of_their_terms(spark, tmp_path):
     mouse = [(1, 1, 1.0), (2, 2, 0.707107)]
     assert [(r["query_id"], r["rank"], r["id"], round(r["cos_sim"], 6)) for r in rows] == \
         [(q, *hit) for q in (1, 3) for hit in mouse] + [(4, 1, 2, 1.0), (4, 2, 1, 0.707107), (4, 3, 3, 0.707107)]
+
+
+def test_arriving_pages_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    kept, schema = [], "page_id bigint, url string, status int, html string"
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or self)
+    # Made-up pages without any item.
+    batches = [[(i, f"https://shop.example/{i}", 200, "<html></html>")] for i in range(2)]
+    _feed(spark, schema, batches, str(tmp_path / "in"), str(tmp_path / "out"), jobs.pages_to_catalog_stream)
+    assert spark.read.parquet(str(tmp_path / "out/rows")).count() == 0
+    assert not kept

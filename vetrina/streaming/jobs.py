@@ -59,11 +59,12 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], folder:
 
 def pages_to_catalog_stream(pages: DataFrame, folder: str, **kw) -> StreamingQuery:
     """Extract arriving listing pages; append products to ``folder/catalog`` (TSV), the rows with
-    their keys to ``folder/rows`` and the rejects to ``folder/quarantine``, once per page."""
+    their keys to ``folder/rows`` and the rejects to ``folder/quarantine``, once per page.
+
+    Pages are read anew for their URLs, not kept: a task that reads many packed files would hold all their texts."""
     ship_package(pages.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         items_path = f"{folder}/items/batch_id={batch_id}"
         ex.listing_items(batch, shuffle_partitions(batch.sparkSession)).write.mode("overwrite").parquet(items_path)
         items = batch.sparkSession.read.parquet(items_path)
@@ -71,7 +72,6 @@ def pages_to_catalog_stream(pages: DataFrame, folder: str, **kw) -> StreamingQue
         write_batch(rows, f"{folder}/rows", batch_id)
         _overwrite_tsv(ex.catalog_text(rows), f"{folder}/catalog/batch_id={batch_id}")
         write_batch(ex.rejects(items), f"{folder}/quarantine", batch_id)
-        batch.unpersist()
 
     return start(pages, handle, folder, **kw)
 
