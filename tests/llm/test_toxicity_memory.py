@@ -1,6 +1,8 @@
 import tracemalloc
 from array import array
 
+import numpy as np
+
 from vetrina.llm import toxicity
 
 
@@ -25,3 +27,16 @@ def test_training_leaves_texts_and_subwords_out_of_the_driver(spark):
         tracemalloc.stop()
     assert len(model.subword_logits) == toxicity.BUCKETS
     assert peak < 16 << 20
+
+
+def test_training_holds_the_subwords_of_all_texts_once():
+    # Made-up words, drawn so that most of their subwords are in many texts.
+    random = np.random.default_rng(1)
+    texts = [" ".join(map(str, random.integers(0, 20_000, 2000))) for _ in range(600)]
+    tracemalloc.start()
+    try:
+        toxicity.train(texts, np.arange(600) % 2, np.ones(600))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 115_000_000

@@ -84,14 +84,17 @@ class Model:
         return total / weights + self.constant
 
 
-def bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Averaged subwords of texts: text number, bucket and weight of every non-zero entry."""
+def bags(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Averaged subwords of each text: buckets and their weights, without those that few texts have."""
     known: dict[str, np.ndarray] = {}
-    parts = []
-    for number, text in enumerate(texts):
+    parts, having = [], np.zeros(BUCKETS, np.int32)
+    for text in texts:
         counts = Counter(text.lower().split())
         if not counts:
+            parts.append((np.zeros(0, np.int32), np.zeros(0, np.float32)))
             continue
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         for token in counts:
             if token not in known:
                 known[token] = np.array(subwords(token.strip(AROUND_WORDS)), np.int32)
@@ -101,10 +104,12 @@ def bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights /= sizes * (weights.sum() + NEUTRAL_WORDS)
         total = np.bincount(np.concatenate(found), np.repeat(weights, sizes), BUCKETS)
         buckets = np.flatnonzero(total)
-        parts.append((np.full(len(buckets), number, np.int32), buckets.astype(np.int32), total[buckets].astype(np.float32)))
-    if not parts:
-        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)
-    return tuple(np.concatenate(column) for column in zip(*parts))
+        having[buckets] += 1
+        parts.append((buckets.astype(np.int32), total[buckets].astype(np.float32)))
+    for i, (buckets, weights) in enumerate(parts):  # one by one, so that no second copy of all is held
+        frequent = having[buckets] >= LEAST_TEXTS
+        parts[i] = buckets[frequent], weights[frequent]
+    return parts
 
 
 def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 7) -> Model:
@@ -114,11 +119,11 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
     if len(set(labels.tolist())) < 2:
         return Model(array("f", bytes(4 * BUCKETS)), -np.inf)
     random = np.random.default_rng(seed)
-    text, bucket, weight = bags(texts)
-    frequent = np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS
-    text, bucket, weight = (column[frequent[bucket]] for column in (text, bucket, weight))
-    bucket, size = (np.cumsum(frequent) - 1)[bucket], int(frequent.sum())
-    border = np.searchsorted(text, np.arange(len(texts) + 1))
+    entries = bags(texts)
+    frequent = np.zeros(BUCKETS, bool)
+    for buckets, _ in entries:
+        frequent[buckets] = True
+    place, size = np.cumsum(frequent) - 1, int(frequent.sum())
     values = {
         "vectors": random.normal(0, 0.1, (DIMENSIONS, size)),
         "layer": random.normal(0, 0.5, (DIMENSIONS, 2)),
@@ -129,9 +134,8 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
         order = random.permutation(len(texts))
         for start in range(0, len(order), BATCH):
             some = order[start:start + BATCH]
-            rows = np.concatenate([np.arange(border[i], border[i + 1]) for i in some])
-            own = np.repeat(np.arange(len(some)), border[some + 1] - border[some])
-            at, share = bucket[rows], weight[rows]
+            own = np.repeat(np.arange(len(some)), [len(entries[i][0]) for i in some])
+            at, share = place[np.concatenate([entries[i][0] for i in some])], np.concatenate([entries[i][1] for i in some])
             hidden = np.stack([np.bincount(own, share * v[at], len(some)) for v in values["vectors"]], 1)
             scores = hidden @ values["layer"] + values["constant"]
             likely = np.exp(scores - scores.max(1, keepdims=True))
