@@ -1,5 +1,9 @@
+import re
+from random import Random
+
 from pyspark.sql import functions as F
 
+from vetrina.functions import html_items
 from vetrina.operators import extraction as ex
 from vetrina.plans.crawl import crawl_coverage, listing_items, page_health, pages_to_catalog
 
@@ -97,3 +101,33 @@ def test_pages_whose_items_have_no_fields(spark):
     assert [(r["item_pos"], r["description"], r["href"], r["prime"]) for r in items] == [(0, None, None, False),
                                                                                         (1, None, None, False)]
     assert [r["reason"] for r in ex.rejects(ex.listing_items(pages)).collect()] == ["no_description_no_link"] * 2
+
+
+def _by_tokenizer(html):
+    parser = html_items._ItemParser(html_items.LISTING_SPEC)
+    parser.feed(html)
+    parser.close()
+    return parser.items
+
+
+def test_odd_markup_gives_what_the_tokenizer_finds():
+    # A made-up page, deliberately corrupted by dropping, doubling and inserting pieces of markup.
+    item = ('<div class="x" data-component-type="s-search-result"><h2><a href="/p?a=1&amp;b=2"><span>A &lt; B &egrave;</span></a></h2>'
+            '<i class="a-icon-star-small"><span>4,0 su 5 stelle</span></i><i class="a-icon-prime" aria-label></i><br>'
+            '<span class="a-price-whole">12<span>,</span></span></div>')
+    odd = ["<", ">", "</", "<!-- a > b -->", "<!--", "-->", "<script>'</div><p>'</script>", "<script>", "</SCRIPT >", "<!DOCTYPE html>", "&amp", "&", '"',
+           "<title>a</title>", "<textarea><b></textarea>", "<br/>", "<SPAN class=a-price-whole>", "<a href='x' href=\"y\">", "</span >", "<?php ?>", "<![CDATA[x]]>", "= "]
+    random = Random(3)
+    for _ in range(1500):
+        pieces = re.split(r"(?=[<>])", "<html><body>" + item * 3 + "</body></html>")
+        for _ in range(random.randrange(5)):
+            at = random.randrange(len(pieces))
+            pieces[at:at + random.randrange(2)] = [random.choice([*odd, *pieces])]
+        html = "".join(pieces)
+        assert html_items.extract_items(html, html_items.LISTING_SPEC) == _by_tokenizer(html), html
+
+
+def test_plain_tags_do_not_need_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(html_items.HTMLParser, "parse_starttag", None)
+    page = '<!DOCTYPE html><html><div data-component-type="s-search-result"><h2><a href="/p"><span>Borsa</span></a></h2></div></html>'
+    assert html_items.extract_items(page, html_items.LISTING_SPEC) == [{"href": "/p", "description": "Borsa"}]
