@@ -38,7 +38,7 @@ STRETCHES = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
 REMEMBERED_WORDS = 500_000
 
 #: Characters whose new words enter the trie together.
-PORTION = 2_000_000
+PORTION = 500_000
 
 NEVER = 1 << 60
 
